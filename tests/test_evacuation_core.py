@@ -1,0 +1,42 @@
+import pytest
+
+from tideline.plans import queries as Q
+from tideline.plans import reference_sql as R
+
+from conftest import assert_same_rows, duck, study_dir
+
+CASES = [
+    ("settlement_features", R.SETTLEMENT_FEATURES_SQL),
+    ("harbour_features", R.HARBOUR_FEATURES_SQL),
+    ("parse_population", R.PARSE_POPULATION_SQL),
+    ("parse_safe_population", R.PARSE_SAFE_POPULATION_SQL),
+    ("elevation_grid", R.ELEVATION_GRID_SQL),
+    ("join_place_elevation", R.JOIN_PLACE_ELEVATION_SQL),
+    ("flood_classification", R.FLOOD_CLASSIFICATION_SQL),
+    ("safe_cities", R.SAFE_CITIES_SQL),
+    ("ring_match_split", R.RING_MATCH_SPLIT_SQL),
+    ("city_candidates", R.CITY_CANDIDATES_SQL),
+    ("min_city_distance", R.MIN_CITY_DISTANCE_SQL),
+    ("nearest_city", R.NEAREST_CITY_SQL),
+    ("tied_nearest_cities", R.TIED_NEAREST_CITIES_SQL),
+    ("ring_join_harbours", R.RING_JOIN_HARBOURS_SQL),
+    ("nearest_harbour", R.NEAREST_HARBOUR_SQL),
+    ("join_city_harbour", R.JOIN_CITY_HARBOUR_SQL),
+    ("route_by_distance", R.ROUTE_BY_DISTANCE_SQL),
+    ("split_evacuees", R.SPLIT_EVACUEES_SQL),
+    ("evacuation_plan", R.EVACUATION_MOVES_SQL),
+    ("destination_totals", R.DESTINATION_TOTALS_SQL),
+    ("destination_population", R.DESTINATION_POPULATION_SQL),
+    ("total_evacuees", R.TOTAL_EVACUEES_SQL),
+    ("unassigned_places", R.UNASSIGNED_PLACES_SQL),
+    ("write_relocation_table", R.RELOCATION_TABLE_SQL),
+    ("write_population_table", R.POPULATION_TABLE_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, scale, name, sql):
+    folder = study_dir(scale)
+    df = getattr(Q, name)(spark, folder)
+    assert_same_rows(df, duck(folder), sql)

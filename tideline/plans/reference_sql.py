@@ -1,0 +1,242 @@
+"""Brute-force SQL statements of what the jobs compute, for checking them with DuckDB.
+
+Each constant is one SELECT over the input tables registered as views under their own
+names (``osm_entities``, ``elevation_samples``, ``osm_changes``, ``rise_scenarios``), with
+the default parameters of the matching job in ``tideline.plans.queries``. They pair every
+flooded place with every safe city and harbour, which is fine for checking on small
+inputs and is exactly what the Spark jobs avoid at scale. The lattice arithmetic repeats
+the column expressions of ``tideline.functions.hexgrid`` term for term, so both engines
+round alike.
+"""
+
+from __future__ import annotations
+
+import math
+
+from tideline.functions.hexgrid import (
+    FIELD_BITS,
+    FIELD_MASK,
+    MAX_LAT,
+    RES_SHIFT,
+    ROW_BIAS,
+    columns_round_equator,
+)
+from tideline.functions.parsing import INTEGER_PART_PATTERN, NUMBER_PATTERN
+
+RISE = 30
+K = 1
+
+
+def valid_sql(lat: str, lon: str) -> str:
+    return (
+        f"({lat} IS NOT NULL AND {lon} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lon})"
+        f" AND {lat} BETWEEN -90 AND 90 AND {lon} BETWEEN -180 AND 180)"
+    )
+
+
+def cell_sql(lat: str, lon: str, res: int) -> str:
+    """Cell id of a point, as ``hexgrid.hex_cell``."""
+    n = columns_round_equator(res)
+    latc = f"least(greatest({lat}, {-MAX_LAT!r}), {MAX_LAT!r})"
+    x = f"(({lon} + 180.0) / 360.0 * {float(n)!r})"
+    t = (
+        f"(ln(tan({math.pi / 4!r} + radians({latc}) / 2.0)) / {2 * math.pi!r}"
+        f" * {n / math.sqrt(3.0)!r})"
+    )
+    ia, ja = f"floor({x} + 0.5)", f"floor({t} + 0.5)"
+    ib, jb = f"floor({x})", f"floor({t})"
+    ea = f"(({x} - {ia}) * ({x} - {ia}) + 3.0 * ({t} - {ja}) * ({t} - {ja}))"
+    eb = (
+        f"(({x} - {ib} - 0.5) * ({x} - {ib} - 0.5)"
+        f" + 3.0 * ({t} - {jb} - 0.5) * ({t} - {jb} - 0.5))"
+    )
+    c = f"CAST(CASE WHEN {ea} <= {eb} THEN 2 * {ia} ELSE 2 * {ib} + 1 END AS BIGINT)"
+    r = f"CAST(CASE WHEN {ea} <= {eb} THEN 2 * {ja} ELSE 2 * {jb} + 1 END AS BIGINT)"
+    cw = f"((({c}) % {2 * n} + {2 * n}) % {2 * n})"
+    packed = f"(CAST({res} AS BIGINT) << {RES_SHIFT}) + (({r}) + {ROW_BIAS}) * {1 << FIELD_BITS} + {cw}"
+    return f"(CASE WHEN {valid_sql(lat, lon)} THEN {packed} END)"
+
+
+def col_sql(cell: str) -> str:
+    return f"({cell} & {FIELD_MASK})"
+
+
+def row_sql(cell: str) -> str:
+    return f"((({cell} >> {FIELD_BITS}) & {FIELD_MASK}) - {ROW_BIAS})"
+
+
+def steps_sql(a: str, b: str, res: int) -> str:
+    """Grid steps between two cells, as ``hexgrid.hex_steps``."""
+    n2 = 2 * columns_round_equator(res)
+    dc0 = f"abs({col_sql(a)} - {col_sql(b)})"
+    dc = f"least({dc0}, {n2} - {dc0})"
+    dr = f"abs({row_sql(a)} - {row_sql(b)})"
+    return f"CAST({dr} + greatest(0, ({dc} - {dr}) // 2) AS INTEGER)"
+
+
+def trimmed_sql(text: str) -> str:
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+def population_sql(text: str) -> str:
+    s = trimmed_sql(text)
+    return (
+        f"(CASE WHEN regexp_matches({s}, '{NUMBER_PATTERN}') THEN"
+        f" TRY_CAST(regexp_extract({s}, '{INTEGER_PART_PATTERN}', 0) AS INTEGER) END)"
+    )
+
+
+def safe_population_sql(text: str) -> str:
+    s = trimmed_sql(text)
+    return f"(CASE WHEN regexp_matches({s}, '{NUMBER_PATTERN}') THEN TRY_CAST({s} AS DOUBLE) END)"
+
+
+PLACE_LIST = "('city', 'town', 'village', 'hamlet')"
+
+
+def base_sql(rise: int = RISE, k: int = K, snapshot: str = "osm_entities") -> str:
+    """CTEs shared by the evacuation statements: places, harbours, grid, classes, pairs."""
+    return f"""
+nodes AS (
+  SELECT id, version, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon, tags
+  FROM {snapshot} WHERE type = 'node'),
+newest AS (SELECT id, max(version) AS v FROM nodes GROUP BY id),
+cur AS (
+  SELECT n.id, any_value(n.lat) AS lat, any_value(n.lon) AS lon, any_value(n.tags) AS tags
+  FROM nodes n JOIN newest w ON n.id = w.id AND n.version = w.v GROUP BY n.id),
+places AS (
+  SELECT id AS place_id, tags['name'] AS name, tags['place'] AS category,
+         tags['population'] AS population, lat, lon,
+         {cell_sql('lat', 'lon', 7)} AS cell, {cell_sql('lat', 'lon', 1)} AS coarse
+  FROM cur
+  WHERE tags['place'] IN {PLACE_LIST} AND map_contains(tags, 'population')
+    AND NOT map_contains(tags, 'harbour')),
+harbours AS (
+  SELECT id AS harbour_id, {cell_sql('lat', 'lon', 7)} AS cell, {cell_sql('lat', 'lon', 1)} AS coarse
+  FROM cur WHERE tags['harbour'] = 'yes'),
+grid AS (
+  SELECT {cell_sql('lat', 'lon', 7)} AS cell, min(elevation) AS elevation
+  FROM elevation_samples WHERE {valid_sql('lat', 'lon')} GROUP BY 1),
+located AS (
+  SELECT p.*, g.elevation FROM places p JOIN grid g ON p.cell = g.cell
+  WHERE g.elevation IS NOT NULL),
+flooded AS (
+  SELECT place_id, name AS place, {population_sql('population')} AS num_evacuees, cell, coarse
+  FROM located WHERE elevation <= {rise}),
+safe AS (
+  SELECT place_id AS dest_id, name AS destination, population AS safe_population, cell, coarse
+  FROM located WHERE elevation > {rise} AND category = 'city'),
+pairs AS (
+  SELECT f.place_id, s.dest_id, {steps_sql('f.cell', 's.cell', 7)} AS d,
+         {steps_sql('f.coarse', 's.coarse', 1)} <= {k} AS in_ring
+  FROM flooded f CROSS JOIN safe s),
+matched AS (SELECT place_id, bool_or(in_ring) AS m FROM pairs GROUP BY 1),
+cand AS (
+  SELECT p.place_id, p.dest_id, p.d FROM pairs p JOIN matched m USING (place_id)
+  WHERE p.in_ring OR NOT m.m),
+nearest AS (
+  SELECT place_id, dest_id, d AS city_distance FROM (
+    SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY d, dest_id) AS rn FROM cand)
+  WHERE rn = 1),
+hpairs AS (
+  SELECT f.place_id, h.harbour_id, {steps_sql('f.cell', 'h.cell', 7)} AS hd
+  FROM flooded f JOIN harbours h ON {steps_sql('f.coarse', 'h.coarse', 1)} <= {k}),
+hnear AS (SELECT place_id, min(hd) AS harbour_distance FROM hpairs GROUP BY 1),
+refuge AS (
+  SELECT n.place_id, n.dest_id, s.destination, n.city_distance, h.harbour_distance,
+         coalesce(h.harbour_distance <= n.city_distance, false) AS by_harbour
+  FROM nearest n JOIN safe s USING (dest_id) LEFT JOIN hnear h USING (place_id)),
+moves AS (
+  SELECT r.place_id, f.place, r.dest_id, r.destination,
+         CAST(f.num_evacuees AS DOUBLE) * CASE WHEN r.by_harbour THEN 0.75 ELSE 1.0 END AS num_evacuees
+  FROM refuge r JOIN flooded f USING (place_id)
+  UNION ALL
+  SELECT r.place_id, f.place, -1, 'Waterworld', CAST(f.num_evacuees AS DOUBLE) * 0.25
+  FROM refuge r JOIN flooded f USING (place_id) WHERE r.by_harbour),
+citypop AS (
+  SELECT place_id AS dest_id, {safe_population_sql('population')} AS old_population
+  FROM places WHERE category = 'city'),
+totals AS (
+  SELECT m.dest_id, any_value(m.destination) AS destination,
+         sum(m.num_evacuees) AS evacuees_received,
+         CASE WHEN m.dest_id = -1 THEN 0.0 ELSE any_value(c.old_population) END AS old_population
+  FROM moves m LEFT JOIN citypop c USING (dest_id) GROUP BY m.dest_id)
+"""
+
+
+def with_base(select: str, rise: int = RISE, k: int = K) -> str:
+    return f"WITH {base_sql(rise, k)}\n{select}"
+
+
+SETTLEMENT_FEATURES_SQL = with_base(
+    "SELECT place_id, name, category, population, lat, lon, cell FROM places"
+)
+HARBOUR_FEATURES_SQL = with_base(
+    "SELECT harbour_id, lat, lon, cell, coarse AS coarse_cell FROM harbours "
+    "JOIN (SELECT id AS harbour_id, lat, lon FROM cur) USING (harbour_id)"
+)
+PARSE_POPULATION_SQL = with_base(
+    f"SELECT place_id, population, {population_sql('population')} AS evacuees FROM places"
+)
+PARSE_SAFE_POPULATION_SQL = with_base(
+    f"SELECT place_id AS dest_id, population, {safe_population_sql('population')} AS old_population "
+    "FROM places WHERE category = 'city'"
+)
+ELEVATION_GRID_SQL = with_base("SELECT cell, elevation FROM grid")
+JOIN_PLACE_ELEVATION_SQL = with_base("SELECT place_id, cell, elevation FROM located")
+FLOOD_CLASSIFICATION_SQL = with_base(
+    f"""SELECT place_id, name AS place, category, cell, elevation,
+  CASE WHEN elevation <= {RISE} THEN 'flooded' WHEN category = 'city' THEN 'safe_city' ELSE 'dry' END AS status,
+  {population_sql('population')} AS num_evacuees
+FROM located"""
+)
+SAFE_CITIES_SQL = with_base(
+    "SELECT dest_id, destination, safe_population, cell, coarse AS coarse_cell FROM safe"
+)
+RING_MATCH_SPLIT_SQL = with_base(
+    "SELECT f.place_id, coalesce(m.m, false) AS matched FROM flooded f LEFT JOIN matched m USING (place_id)"
+)
+CITY_CANDIDATES_SQL = with_base("SELECT place_id, dest_id, d AS city_distance FROM cand")
+MIN_CITY_DISTANCE_SQL = with_base("SELECT place_id, min(d) AS city_distance FROM cand GROUP BY 1")
+NEAREST_CITY_SQL = with_base(
+    "SELECT n.place_id, n.dest_id, s.destination, n.city_distance FROM nearest n JOIN safe s USING (dest_id)"
+)
+TIED_NEAREST_CITIES_SQL = with_base(
+    """SELECT c.place_id, c.d AS city_distance, count(*) AS tied_cities, min(c.dest_id) AS chosen_dest_id
+FROM cand c JOIN nearest n ON c.place_id = n.place_id AND c.d = n.city_distance
+GROUP BY c.place_id, c.d HAVING count(*) >= 2"""
+)
+RING_JOIN_HARBOURS_SQL = with_base(
+    """SELECT place_id, harbour_id, hd AS harbour_distance FROM hpairs
+UNION ALL
+SELECT place_id, NULL, NULL FROM flooded WHERE place_id NOT IN (SELECT place_id FROM hpairs)"""
+)
+NEAREST_HARBOUR_SQL = with_base(
+    "SELECT f.place_id, h.harbour_distance FROM flooded f LEFT JOIN hnear h USING (place_id)"
+)
+JOIN_CITY_HARBOUR_SQL = with_base(
+    "SELECT place_id, dest_id, destination, city_distance, harbour_distance FROM refuge"
+)
+ROUTE_BY_DISTANCE_SQL = with_base(
+    "SELECT place_id, CASE WHEN by_harbour THEN 'harbour' ELSE 'city' END AS route FROM refuge"
+)
+SPLIT_EVACUEES_SQL = with_base(
+    "SELECT * FROM moves WHERE place_id IN (SELECT place_id FROM refuge WHERE by_harbour)"
+)
+EVACUATION_MOVES_SQL = with_base(
+    "SELECT place_id, place, dest_id, destination, num_evacuees FROM moves"
+)
+DESTINATION_TOTALS_SQL = with_base(
+    "SELECT dest_id, destination, evacuees_received, old_population FROM totals"
+)
+DESTINATION_POPULATION_SQL = with_base(
+    "SELECT dest_id, destination, old_population, old_population + evacuees_received AS new_population FROM totals"
+)
+TOTAL_EVACUEES_SQL = with_base("SELECT CAST(sum(num_evacuees) AS DOUBLE) AS total FROM moves")
+UNASSIGNED_PLACES_SQL = with_base(
+    "SELECT place_id, place, num_evacuees FROM flooded WHERE place_id NOT IN (SELECT place_id FROM nearest)"
+)
+RELOCATION_TABLE_SQL = with_base("SELECT place, num_evacuees, destination FROM moves")
+POPULATION_TABLE_SQL = with_base(
+    "SELECT destination, old_population, old_population + evacuees_received AS new_population FROM totals"
+)
