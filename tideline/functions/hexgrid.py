@@ -69,13 +69,18 @@ def cell_row(cell: Column) -> Column:
 def hex_cell(lat: Column, lon: Column, res: int = FINE_RES) -> Column:
     """Cell id of ``(lat, lon)``; NULL for a missing, NaN or out-of-range coordinate.
 
-    Latitudes beyond +-85 degrees are clamped before projecting. The expression is one
-    codegen-friendly tree; Spark's common-subexpression elimination shares the repeated
-    projection terms inside a single projection.
+    Latitudes beyond +-85 degrees are clamped before projecting. An unusable position
+    is turned into NULL inputs rather than guarded by an outer ``CASE``, so the repeated
+    projection terms stay outside conditional branches and Spark's common-subexpression
+    elimination computes each of them once per row. (The clamp alone would turn a NULL
+    latitude into -85, but the column term is NULL then, so the id is NULL.)
     """
     n = columns_round_equator(res)
-    lat_c = F.least(F.greatest(lat, F.lit(-MAX_LAT)), F.lit(MAX_LAT))
-    x = (lon + F.lit(180.0)) / F.lit(360.0) * F.lit(float(n))
+    ok = valid_position(lat, lon)
+    lat_ok = F.when(ok, lat)
+    lon_ok = F.when(ok, lon)
+    lat_c = F.least(F.greatest(lat_ok, F.lit(-MAX_LAT)), F.lit(MAX_LAT))
+    x = (lon_ok + F.lit(180.0)) / F.lit(360.0) * F.lit(float(n))
     t = (
         F.log(F.tan(F.lit(math.pi / 4) + F.radians(lat_c) / F.lit(2.0)))
         / F.lit(2 * math.pi)
@@ -92,8 +97,7 @@ def hex_cell(lat: Column, lon: Column, res: int = FINE_RES) -> Column:
     use_a = err_a <= err_b
     c = F.when(use_a, ia * 2).otherwise(ib * 2 + 1)
     r = F.when(use_a, ja * 2).otherwise(jb * 2 + 1)
-    cell = pack_cell(F.pmod(c, F.lit(2 * n)), r, res)
-    return F.when(valid_position(lat, lon), cell)
+    return pack_cell(F.pmod(c, F.lit(2 * n)), r, res)
 
 
 def hex_steps(cell_a: Column, cell_b: Column, res: int = FINE_RES) -> Column:

@@ -30,17 +30,28 @@ def hex_index_points(samples: DataFrame, res: int = FINE_RES) -> DataFrame:
     return samples.withColumn("cell", hex_cell(F.col("lat"), F.col("lon"), res))
 
 
+def sample_cells(samples: DataFrame, res: int = FINE_RES) -> DataFrame:
+    """Validated samples as ``(cell, elevation)``.
+
+    Positions are validated first, so the cell is never NULL; the key is declared
+    non-null so that a later join on it does not make the optimizer push an inferred
+    ``cell IS NOT NULL`` filter, and with it a second evaluation of the lattice
+    arithmetic, down onto every raw sample.
+    """
+    return valid_samples(samples).select(
+        F.coalesce(hex_cell(F.col("lat"), F.col("lon"), res), F.lit(-1).cast("bigint")).alias(
+            "cell"
+        ),
+        "elevation",
+    )
+
+
 def elevation_grid(samples: DataFrame) -> DataFrame:
     """Lowest elevation per fine cell (void -9999 wins; NULL if all samples are NULL).
 
     One scan, one projection, one two-phase hash aggregate on a bigint key.
     """
-    return (
-        valid_samples(samples)
-        .select(hex_cell(F.col("lat"), F.col("lon"), FINE_RES).alias("cell"), "elevation")
-        .groupBy("cell")
-        .agg(F.min("elevation").alias("elevation"))
-    )
+    return sample_cells(samples).groupBy("cell").agg(F.min("elevation").alias("elevation"))
 
 
 def min_elevation_window(samples: DataFrame) -> DataFrame:
@@ -48,9 +59,7 @@ def min_elevation_window(samples: DataFrame) -> DataFrame:
 
     Equal to ``elevation_grid`` but sorts every sample, so it is the slower form.
     """
-    indexed = valid_samples(samples).select(
-        hex_cell(F.col("lat"), F.col("lon"), FINE_RES).alias("cell"), "elevation"
-    )
+    indexed = sample_cells(samples)
     rank = Window.partitionBy("cell").orderBy(F.col("elevation").asc_nulls_last())
     return (
         indexed.withColumn("_rank", F.row_number().over(rank))

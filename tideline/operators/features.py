@@ -70,7 +70,9 @@ def feature_nodes(osm: DataFrame) -> DataFrame:
     """Newest node versions that carry a wanted key, with the tags as columns.
 
     Columns: ``id, lat, lon, name, place, population, harbour, has_population,
-    has_harbour`` (the ``has_`` flags test the key, whatever its value).
+    has_harbour, cell, coarse_cell`` (the ``has_`` flags test the key, whatever its
+    value; cells are NULL for an unusable position). Cells are computed here, once, for
+    the small set of tagged nodes.
     """
     tags = wanted_tags(F.col("tags"))
     latest = latest_nodes(osm, F.size(tags) > 0).select("id", "lat", "lon", tags.alias("w"))
@@ -81,6 +83,8 @@ def feature_nodes(osm: DataFrame) -> DataFrame:
         *[F.col("w")[k].alias(k) for k in WANTED_KEYS],
         F.map_contains_key("w", "population").alias("has_population"),
         F.map_contains_key("w", "harbour").alias("has_harbour"),
+        hex_cell(F.col("lat"), F.col("lon"), FINE_RES).alias("cell"),
+        hex_cell(F.col("lat"), F.col("lon"), COARSE_RES).alias("coarse_cell"),
     )
 
 
@@ -103,7 +107,7 @@ def settlements(features: DataFrame, place_types=PLACE_TYPES) -> DataFrame:
 
     A place has a listed category, a population key and no harbour key at all: any
     harbour tag, even ``'no'``, marks a port that neither evacuates nor receives.
-    Columns: ``place_id, name, category, population, lat, lon, cell``.
+    Columns: ``place_id, name, category, population, lat, lon, cell, coarse_cell``.
     """
     return features.where(
         F.col("place").isin(*place_types) & F.col("has_population") & ~F.col("has_harbour")
@@ -114,7 +118,8 @@ def settlements(features: DataFrame, place_types=PLACE_TYPES) -> DataFrame:
         "population",
         "lat",
         "lon",
-        hex_cell(F.col("lat"), F.col("lon"), FINE_RES).alias("cell"),
+        "cell",
+        "coarse_cell",
     )
 
 
@@ -124,8 +129,8 @@ def harbours(features: DataFrame) -> DataFrame:
         F.col("id").alias("harbour_id"),
         "lat",
         "lon",
-        hex_cell(F.col("lat"), F.col("lon"), FINE_RES).alias("cell"),
-        hex_cell(F.col("lat"), F.col("lon"), COARSE_RES).alias("coarse_cell"),
+        "cell",
+        "coarse_cell",
     )
 
 

@@ -56,7 +56,7 @@ def flood_classification(located: DataFrame, rise: int) -> DataFrame:
 def flooded_places(located: DataFrame, rise: int) -> DataFrame:
     """Located places at or below the rise, any category, whole population leaving.
 
-    Columns: ``place_id, place, num_evacuees, cell, coarse_cell, lat, lon``.
+    Columns: ``place_id, place, num_evacuees, cell, coarse_cell, elevation``.
     """
     rise = check_rise(rise)
     return located.where(F.col("elevation") <= rise).select(
@@ -64,7 +64,7 @@ def flooded_places(located: DataFrame, rise: int) -> DataFrame:
         F.col("name").alias("place"),
         parse_population(F.col("population")).alias("num_evacuees"),
         "cell",
-        hex_cell(F.col("lat"), F.col("lon"), COARSE_RES).alias("coarse_cell"),
+        "coarse_cell",
         "elevation",
     )
 
@@ -82,7 +82,7 @@ def safe_cities(located: DataFrame, rise: int) -> DataFrame:
         F.col("name").alias("destination"),
         F.col("population").alias("safe_population"),
         "cell",
-        hex_cell(F.col("lat"), F.col("lon"), COARSE_RES).alias("coarse_cell"),
+        "coarse_cell",
     )
 
 
@@ -140,7 +140,7 @@ def flood_exposure_by_region(located: DataFrame, rise: int) -> DataFrame:
     flooded = F.col("elevation") <= rise
     return (
         located.select(
-            hex_cell(F.col("lat"), F.col("lon"), COARSE_RES).alias("coarse_cell"),
+            "coarse_cell",
             flooded.alias("flooded"),
             ((~flooded) & (F.col("category") == "city")).alias("safe"),
             parse_population(F.col("population")).alias("evacuees"),

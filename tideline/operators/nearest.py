@@ -45,7 +45,7 @@ from tideline.sources.storage import stash
 # Coarse reach meaning "any target anywhere".
 UNLIMITED = 1 << 20
 # Block sides of the search levels in fine steps; the last covers the whole globe.
-LEVELS = (32, 128, 512, 2048, 8192, 1 << 16)
+LEVELS = (64, 512, 4096, 1 << 16)
 
 
 def target_cells(targets: DataFrame, id_col: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -84,6 +84,7 @@ def nearest_search(
     """
     n = columns_round_equator(FINE_RES)
     extra_q = [c for c in queries.columns if c not in {"cell", "coarse_cell", "reach", *keys}]
+    q_cols = [*keys, *extra_q, "coarse_cell", "reach", "u", "v"]
     pending = queries.select(
         *keys,
         *extra_q,
@@ -93,10 +94,13 @@ def nearest_search(
         axial_v(F.col("cell")).alias("v"),
     )
     shift = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("_turn")
-    ghosts = targets.select("*", shift).select(
-        *[c for c in targets.columns],
-        (axial_u(F.col("t_cell")) + F.col("_turn") * n).alias("t_u"),
-        (axial_v(F.col("t_cell")) + F.col("_turn") * n).alias("t_v"),
+    ghosts = stash(
+        targets.select("*", shift).select(
+            *targets.columns,
+            (axial_u(F.col("t_cell")) + F.col("_turn") * n).alias("t_u"),
+            (axial_v(F.col("t_cell")) + F.col("_turn") * n).alias("t_v"),
+        ),
+        "targets",
     )
     du = F.col("t_u") - F.col("u")
     dv = F.col("t_v") - F.col("v")
@@ -106,7 +110,6 @@ def nearest_search(
     )
 
     found = []
-    pending = stash(pending)
     for s in LEVELS:
         qb, qv = _blocks(F.col("u"), F.col("v"), s)
         around = F.array(
@@ -138,11 +141,15 @@ def nearest_search(
                 .agg(F.min(F.struct("steps", "tid")).alias("_best"))
                 .select(*keys, "_best.steps", "_best.tid")
             )
-        done = stash(level.where(F.col("steps") <= s))
-        found.append(done)
-        if s == LEVELS[-1] or (max_steps is not None and s >= max_steps):
+        last = s == LEVELS[-1] or (max_steps is not None and s >= max_steps)
+        if last:
+            found.append(level)
             break
-        pending = stash(pending.join(done.select(*keys), keys, "left_anti"))
+        # One job per level: every pending query with its best so far (if any).
+        outcome = stash(pending.join(level, keys, "left"), "search-level")
+        resolved = F.col("steps") <= s
+        found.append(outcome.where(resolved).drop(*[c for c in q_cols if c not in keys]))
+        pending = outcome.where(~F.coalesce(resolved, F.lit(False))).select(*q_cols)
         if pending.isEmpty():
             break
     cols = [*keys, "tid", "steps"] + (["ties"] if count_ties else [])

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -51,7 +52,7 @@ def nearest_cities(
     Returns ``place_id, dest_id, city_distance`` (and ``tied_cities`` with
     ``count_ties``). Places with no reachable city give no row.
     """
-    targets = stash(target_cells(safe, "dest_id"))
+    targets = target_cells(safe, "dest_id")
     if targets.isEmpty():
         cols = "place_id bigint, dest_id bigint, city_distance int"
         if count_ties:
@@ -89,7 +90,7 @@ def nearest_cities(
 
 def nearest_harbours(flooded: DataFrame, harbours: DataFrame, k: int = 1) -> DataFrame:
     """Steps to the nearest harbour in each flooded place's coarse ring, NULL if none."""
-    targets = stash(target_cells(harbours, "harbour_id"))
+    targets = target_cells(harbours, "harbour_id")
     near = ring_reach(flooded, targets.select("t_coarse").distinct(), k).select("coarse_cell")
     queries = (
         flooded.select("cell", "coarse_cell")
@@ -105,6 +106,33 @@ def nearest_harbours(flooded: DataFrame, harbours: DataFrame, k: int = 1) -> Dat
     )
 
 
+def widening_nearest_city(flooded: DataFrame, safe: DataFrame, max_k: int = 23) -> DataFrame:
+    """Nearest safe city within the smallest coarse ring ``k`` (1..``max_k``) holding one.
+
+    The smallest ring per coarse cell comes from one bounded join of coarse cells (a few
+    thousand on the globe), then a single block search restricted to that ring.
+    Returns ``place_id, dest_id, city_distance, k``; places with no city within
+    ``max_k`` coarse steps give no row.
+    """
+    targets = target_cells(safe, "dest_id")
+    coarse = targets.select("t_coarse").distinct()
+    rings = ring_reach(flooded, coarse, max_k).select(
+        "coarse_cell", F.greatest(F.col("ring_steps"), F.lit(1)).alias("reach")
+    )
+    queries = flooded.select("cell", "coarse_cell").distinct().join(rings, "coarse_cell")
+    found = nearest_search(queries, targets, ["cell", "coarse_cell", "reach"])
+    return (
+        flooded.select("place_id", "cell", "coarse_cell")
+        .join(found, ["cell", "coarse_cell"])
+        .select(
+            "place_id",
+            F.col("tid").alias("dest_id"),
+            F.col("steps").alias("city_distance"),
+            F.col("reach").alias("k"),
+        )
+    )
+
+
 @dataclass
 class Outputs:
     """Where a run wrote its tables, and the total it reported."""
@@ -190,8 +218,23 @@ class Evacuation:
     def nearest_harbour(self) -> DataFrame:
         return nearest_harbours(self.flooded, self.harbours, self.k)
 
+    def search_refuges(self) -> None:
+        """Run the city and harbour searches side by side.
+
+        They are independent chains of small jobs, so submitting them from two threads
+        lets Spark schedule both at once instead of one after the other.
+        """
+        if "nearest_city" in self.__dict__ and "nearest_harbour" in self.__dict__:
+            return
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            city = pool.submit(lambda: self.nearest_city)
+            harbour = pool.submit(lambda: self.nearest_harbour)
+            city.result()
+            harbour.result()
+
     @cached_property
     def refuges(self) -> DataFrame:
+        self.search_refuges()
         return evac.join_city_harbour(self.nearest_city, self.nearest_harbour)
 
     @cached_property
@@ -242,6 +285,7 @@ class Evacuation:
         lowest place and city ids); the harbour distance is the smallest over all
         namesakes, -1 when one of them has no harbour near.
         """
+        self.search_refuges()
         city = (
             self.nearest_city.join(
                 self.flooded.select("place_id", "place", "num_evacuees"), "place_id"

@@ -7,18 +7,28 @@ parameters, and returns a DataFrame. Parameters are checked before any data is r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.hexgrid import COARSE_RES, FINE_RES, check_ring, disk_rows, hex_cell, hex_steps
+from tideline.functions.hexgrid import COARSE_RES, FINE_RES, check_ring, disk_rows, hex_steps
 from tideline.functions.parsing import check_rise
+from tideline.functions.parsing import parse_population as parse_population_col
 from tideline.operators import elevation as elev
 from tideline.operators import evacuation as evac
 from tideline.operators import features as feat
 from tideline.operators import flood
 from tideline.operators import nearest as near
-from tideline.plans.evacuation import Evacuation, nearest_cities, nearest_harbours
+from tideline.operators import audits
+from tideline.operators import changes as chg
+from tideline.operators import estimation
+from tideline.plans import ingest, sweep
+from tideline.plans.evacuation import Evacuation, nearest_cities, widening_nearest_city
+from tideline.sources import sinks
+from tideline.sources.storage import fresh_folder, stash
 from tideline.sources.tables import Catalog
+from tideline.streaming import jobs as streams
 
 DEFAULT_RISE = 30
 
@@ -56,7 +66,7 @@ def filter_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements with position and fine cell."""
-    return feat.settlement_features(Catalog(spark, data_dir).osm())
+    return feat.settlement_features(Catalog(spark, data_dir).osm()).drop("coarse_cell")
 
 
 def harbour_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +144,10 @@ def safe_cities(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) ->
 def hex_neighbourhood(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """For every located settlement, the coarse cells within ``k`` steps of its own."""
     check_ring(k, COARSE_RES)
-    places = settlement_features(spark, data_dir).where(F.col("cell").isNotNull())
-    coarse = hex_cell(F.col("lat"), F.col("lon"), COARSE_RES)
+    places = feat.settlement_features(Catalog(spark, data_dir).osm()).where(
+        F.col("cell").isNotNull()
+    )
+    coarse = F.col("coarse_cell")
     return places.select("place_id", F.inline(disk_rows(coarse, k, COARSE_RES))).select(
         "place_id", F.col("ring_cell").alias("coarse_cell"), "steps"
     )
@@ -144,9 +156,7 @@ def hex_neighbourhood(spark: SparkSession, data_dir: str, k: int = 1) -> DataFra
 def hex_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid steps between each settlement and each harbour of the same coarse cell."""
     features = feat.feature_nodes(Catalog(spark, data_dir).osm())
-    places = feat.settlements(features).select(
-        "place_id", "cell", hex_cell(F.col("lat"), F.col("lon"), COARSE_RES).alias("coarse_cell")
-    )
+    places = feat.settlements(features).select("place_id", "cell", "coarse_cell")
     ports = feat.harbours(features).select(
         "harbour_id", F.col("cell").alias("h_cell"), "coarse_cell"
     )
@@ -379,3 +389,186 @@ def write_population_table(
     study = _study(spark, data_dir, rise)
     out = study.run(out_dir)
     return spark.read.orc(out.population)
+
+
+# -- ingestion and the change feed -------------------------------------------------------
+
+
+def ingest_osm_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the snapshot into a table (one row per entity) and quarantine bad nodes."""
+    out = ingest.ingest_snapshot(Catalog(spark, data_dir).osm(), out_dir or fresh_folder(spark, "snapshot"))
+    return out.table
+
+
+def ingest_elevation_samples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Keep the samples with a usable position; quarantine the rest with their count."""
+    out = ingest.ingest_samples(
+        Catalog(spark, data_dir).elevation(), out_dir or fresh_folder(spark, "samples")
+    )
+    return out.table
+
+
+def ingest_osm_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct change rows with a validity flag; valid ones appended to a changes table."""
+    out = ingest.ingest_feed(
+        Catalog(spark, data_dir).changes(), out_dir or fresh_folder(spark, "changes")
+    )
+    return out.table
+
+
+def apply_osm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot with the change feed merged in: newest versions, deletes removed."""
+    cat = Catalog(spark, data_dir)
+    return chg.apply_changes(cat.osm(), cat.changes())
+
+
+def evacuation_plan_after_changes(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, k: int = 1
+) -> DataFrame:
+    """The evacuation on the map as updated by the change feed."""
+    rise = check_rise(rise)
+    cat = Catalog(spark, data_dir)
+    merged = stash(chg.apply_changes(cat.osm(), cat.changes()), "merged-map")
+    study = Evacuation(merged, cat.elevation(), rise, k=k)
+    return spark.read.parquet(study.run().moves)
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the feed: rows, replays, changes by action and late arrivals."""
+    return chg.change_feed_audit(Catalog(spark, data_dir).changes())
+
+
+# -- scenarios ---------------------------------------------------------------------------
+
+
+def validate_rise_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested rise checked and parsed."""
+    return sweep.validate_rise_scenarios(Catalog(spark, data_dir).scenarios())
+
+
+def rise_sweep(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The evacuation summarised for every valid requested rise."""
+    check_ring(k, COARSE_RES)
+    cat = Catalog(spark, data_dir)
+    study = Evacuation(cat.osm(), cat.elevation(), 0, k=k)
+    return sweep.rise_sweep(study, cat.scenarios(), k)
+
+
+def rise_exposure_curve(spark: SparkSession, data_dir: str, max_rise: int = 100) -> DataFrame:
+    """Flooded places and people at every whole-metre rise up to ``max_rise``."""
+    max_rise = check_rise(max_rise)
+    return flood.rise_exposure_curve(_study(spark, data_dir).located, max_rise)
+
+
+def flood_exposure_by_region(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE
+) -> DataFrame:
+    """Flooded places, their people and safe cities per coarse cell."""
+    study = _study(spark, data_dir, rise)
+    return flood.flood_exposure_by_region(study.located, study.rise)
+
+
+# -- audits ------------------------------------------------------------------------------
+
+
+def place_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw place values on current nodes and how usable they are."""
+    return audits.place_tag_audit(Catalog(spark, data_dir).osm())
+
+
+def elevation_tile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raster tile: samples, gaps, voids, bad positions and repeats."""
+    return elev.elevation_tile_audit(Catalog(spark, data_dir).elevation())
+
+
+def unlocated_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlements with no usable position or elevation, and why."""
+    study = _study(spark, data_dir)
+    return flood.unlocated_places(study.places, study.grid)
+
+
+def approx_elevation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th elevation percentiles per coarse cell."""
+    return elev.approx_elevation_quantiles(Catalog(spark, data_dir).elevation())
+
+
+# -- widening search ---------------------------------------------------------------------
+
+
+def iterative_nearest_city(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """Nearest safe city within the smallest coarse ring (1 to 23) that holds one."""
+    study = _study(spark, data_dir, rise)
+    return widening_nearest_city(study.flooded, study.safe)
+
+
+# -- bucketed tables ---------------------------------------------------------------------
+
+
+def bucket_elevation_cells(spark: SparkSession, data_dir: str, buckets: int = 1188) -> DataFrame:
+    """Save the cell elevation table bucketed and sorted by cell; return it read back."""
+    grid = elev.elevation_grid(Catalog(spark, data_dir).elevation())
+    name = f"cell_elevation_{uuid.uuid4().hex[:12]}"
+    sinks.save_bucketed(grid, name, fresh_folder(spark, name), buckets)
+    return sinks.read_table(spark, name)
+
+
+def bucketed_cell_join(spark: SparkSession, data_dir: str, buckets: int = 1188) -> DataFrame:
+    """Join places to cell elevation through two tables bucketed alike by cell."""
+    study = _study(spark, data_dir)
+    tag = uuid.uuid4().hex[:12]
+    grid_name, place_name = f"cell_elevation_{tag}", f"place_cells_{tag}"
+    sinks.save_bucketed(study.grid, grid_name, fresh_folder(spark, grid_name), buckets)
+    places = study.places.where(F.col("cell").isNotNull()).select("place_id", "cell")
+    sinks.save_bucketed(places, place_name, fresh_folder(spark, place_name), buckets)
+    return sinks.bucketed_join(spark, place_name, grid_name).select("place_id", "cell", "elevation")
+
+
+# -- streams -----------------------------------------------------------------------------
+
+
+def stream_cell_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest elevation per cell, kept by a stream over the sample files."""
+    return streams.stream_cell_elevation(spark, data_dir, "elevation_samples.parquet")
+
+
+def stream_osm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of every changed entity, kept by a stream over the change files."""
+    return streams.stream_osm_changes(spark, data_dir, "osm_changes.parquet").select(
+        "type", "id", "version", "action", "lat", "lon", "tags", "ts"
+    )
+
+
+def stream_flooded_places(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """Places reported as flooded while the sample files stream in."""
+    rise = check_rise(rise)
+    static = stash(
+        settlement_features(spark, data_dir).select(
+            "place_id",
+            F.col("name").alias("place"),
+            parse_population_col(F.col("population")).alias("num_evacuees"),
+            "cell",
+        ),
+        "stream-places",
+    )
+    return streams.stream_flooded_places(spark, static, rise, data_dir, "elevation_samples.parquet")
+
+
+# -- estimates ---------------------------------------------------------------------------
+
+
+def impute_place_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed or predicted evacuees for every settlement."""
+    places = feat.settlement_features(Catalog(spark, data_dir).osm())
+    return estimation.impute_population(places)
+
+
+def estimate_missing_elevation(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """Estimated elevation for settlements whose cell has no sample."""
+    study = _study(spark, data_dir)
+    missing = flood.unlocated_places(study.places, study.grid).where(
+        F.col("reason") == "no_elevation"
+    )
+    places = study.places.join(missing.select("place_id"), "place_id", "left_semi")
+    return estimation.estimate_elevation(places, study.grid, k)

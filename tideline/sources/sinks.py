@@ -60,3 +60,8 @@ def save_bucketed(
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read a saved table back through the catalog, keeping its bucketing."""
     return spark.table(table)
+
+
+def bucketed_join(spark: SparkSession, left: str, right: str, column: str = "cell") -> DataFrame:
+    """Equi-join two tables bucketed alike on ``column``; neither side is shuffled."""
+    return spark.table(left).join(spark.table(right), column)

@@ -39,7 +39,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), "tideline", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def stash(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stash(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` to a new Parquet folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, computes ``df`` only once (a
+    checkpoint of an uncached plan computes it twice) and leaves a compact columnar copy
+    that survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
