@@ -31,6 +31,37 @@ CASES = [
     ("unassigned_places", R.UNASSIGNED_PLACES_SQL),
     ("write_relocation_table", R.RELOCATION_TABLE_SQL),
     ("write_population_table", R.POPULATION_TABLE_SQL),
+    ("filter_nodes", R.FILTER_NODES_SQL),
+    ("explode_tags", R.EXPLODE_TAGS_SQL),
+    ("pivot_tags", R.PIVOT_TAGS_SQL),
+    ("filter_features", R.FILTER_FEATURES_SQL),
+    ("hex_index_points", R.HEX_INDEX_POINTS_SQL),
+    ("flooded_places", R.FLOODED_PLACES_SQL),
+    ("hex_neighbourhood", R.HEX_NEIGHBOURHOOD_SQL),
+    ("hex_pair_distance", R.HEX_PAIR_DISTANCE_SQL),
+    ("ring_join_cities", R.RING_JOIN_CITIES_SQL),
+    ("fallback_cross_join", R.FALLBACK_CROSS_JOIN_SQL),
+    ("reachable_candidates", R.REACHABLE_CANDIDATES_SQL),
+    ("iterative_nearest_city", R.ITERATIVE_NEAREST_CITY_SQL),
+    ("min_elevation_window", R.MIN_ELEVATION_WINDOW_SQL),
+    ("bucket_elevation_cells", R.BUCKET_ELEVATION_CELLS_SQL),
+    ("bucketed_cell_join", R.BUCKETED_CELL_JOIN_SQL),
+    ("stream_cell_elevation", R.STREAM_CELL_ELEVATION_SQL),
+    ("stream_flooded_places", R.STREAM_FLOODED_PLACES_SQL),
+    ("ingest_osm_snapshot", R.INGEST_OSM_SNAPSHOT_SQL),
+    ("ingest_elevation_samples", R.INGEST_ELEVATION_SAMPLES_SQL),
+    ("ingest_osm_changes", R.INGEST_OSM_CHANGES_SQL),
+    ("apply_osm_changes", R.APPLY_OSM_CHANGES_SQL),
+    ("evacuation_plan_after_changes", R.EVACUATION_PLAN_AFTER_CHANGES_SQL),
+    ("stream_osm_changes", R.STREAM_OSM_CHANGES_SQL),
+    ("change_feed_audit", R.CHANGE_FEED_AUDIT_SQL),
+    ("rise_exposure_curve", R.RISE_EXPOSURE_CURVE_SQL),
+    ("flood_exposure_by_region", R.FLOOD_EXPOSURE_BY_REGION_SQL),
+    ("place_tag_audit", R.PLACE_TAG_AUDIT_SQL),
+    ("elevation_tile_audit", R.ELEVATION_TILE_AUDIT_SQL),
+    ("unlocated_places", R.UNLOCATED_PLACES_SQL),
+    ("validate_rise_scenarios", R.VALIDATE_RISE_SCENARIOS_SQL),
+    ("rise_sweep", R.RISE_SWEEP_SQL),
 ]
 
 
