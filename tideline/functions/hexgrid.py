@@ -179,6 +179,30 @@ def disk_rows(cell: Column, k: int, res: int = COARSE_RES) -> Column:
     )
 
 
+def explode_disk(df, cell: str, k: int, res: int = COARSE_RES, out: str = "ring_cell"):
+    """One row per cell within ``k`` steps of ``df[cell]``, with its distance ``steps``.
+
+    The offsets are generated by two bounded ``sequence`` explodes and a filter, so a wide
+    ring (``k = 23`` has 1657 cells) costs no literal array in the plan.
+    """
+    check_ring(k, res)
+    dr = F.explode(F.sequence(F.lit(-k), F.lit(k))).alias("_dr")
+    dc = F.explode(F.sequence(F.lit(-2 * k), F.lit(2 * k))).alias("_dc")
+    adr, adc = F.abs(F.col("_dr")), F.abs(F.col("_dc"))
+    steps = adr + F.greatest(F.lit(0), F.floor((adc - adr) / 2).cast("int"))
+    return (
+        df.select("*", dr)
+        .select("*", dc)
+        .where(((F.col("_dc") + F.col("_dr")) % 2 == 0) & (steps <= k))
+        .select(
+            "*",
+            neighbour_cell(F.col(cell), F.col("_dc"), F.col("_dr"), res).alias(out),
+            steps.cast("int").alias("steps"),
+        )
+        .drop("_dr", "_dc")
+    )
+
+
 def axial_u(cell: Column) -> Column:
     """First axial coordinate ``(c + r) / 2`` (exact, since ``c + r`` is even)."""
     return F.shiftright(cell_col(cell) + cell_row(cell), 1)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.functions.hexgrid import FINE_RES, disk_rows
+from tideline.functions.hexgrid import FINE_RES, explode_disk
 from tideline.functions.parsing import parse_population
 
 
@@ -57,8 +57,8 @@ def estimate_elevation(places: DataFrame, grid: DataFrame, k: int = 6) -> DataFr
     Returns ``place_id, cell, estimated_elevation, neighbours, nearest_steps``; places
     with no sampled cell within ``k`` steps give no row.
     """
-    ring = places.where(F.col("cell").isNotNull()).select(
-        "place_id", "cell", F.inline(disk_rows(F.col("cell"), k, FINE_RES))
+    ring = explode_disk(
+        places.where(F.col("cell").isNotNull()).select("place_id", "cell"), "cell", k, FINE_RES
     ).where(F.col("steps") >= 1)
     usable = grid.where(F.col("elevation").isNotNull() & (F.col("elevation") != -9999)).select(
         F.col("cell").alias("ring_cell"), "elevation"

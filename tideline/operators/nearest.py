@@ -37,7 +37,7 @@ from tideline.functions.hexgrid import (
     axial_v,
     check_ring,
     columns_round_equator,
-    disk_rows,
+    explode_disk,
     hex_steps,
 )
 from tideline.sources.storage import stash
@@ -102,6 +102,15 @@ def nearest_search(
         ),
         "targets",
     )
+    cols = [*keys, "tid", "steps"] + (["ties"] if count_ties else [])
+    if ghosts.isEmpty():
+        empty = queries.select(*keys).limit(0)
+        return empty.select(
+            *keys,
+            F.lit(None).cast("bigint").alias("tid"),
+            F.lit(None).cast("int").alias("steps"),
+            *([F.lit(None).cast("bigint").alias("ties")] if count_ties else []),
+        )
     du = F.col("t_u") - F.col("u")
     dv = F.col("t_v") - F.col("v")
     steps = F.greatest(F.abs(du), F.abs(dv), F.abs(du - dv)).cast("int")
@@ -152,7 +161,6 @@ def nearest_search(
         pending = outcome.where(~F.coalesce(resolved, F.lit(False))).select(*q_cols)
         if pending.isEmpty():
             break
-    cols = [*keys, "tid", "steps"] + (["ties"] if count_ties else [])
     return reduce(DataFrame.unionByName, [d.select(*cols) for d in found])
 
 
@@ -169,11 +177,11 @@ def ring_reach(
     ring explode and the equi-join stay small whatever the size of the data.
     """
     check_ring(k, COARSE_RES)
-    ring = (
-        queries.select(*keys, "coarse_cell")
-        .where(F.col("coarse_cell").isNotNull())
-        .distinct()
-        .select("*", F.inline(disk_rows(F.col("coarse_cell"), k, COARSE_RES)))
+    ring = explode_disk(
+        queries.select(*keys, "coarse_cell").where(F.col("coarse_cell").isNotNull()).distinct(),
+        "coarse_cell",
+        k,
+        COARSE_RES,
     )
     hits = ring.join(target_coarse, ring["ring_cell"] == target_coarse["t_coarse"])
     if eligible is not None:
@@ -186,9 +194,9 @@ def ring_pairs(flooded: DataFrame, targets: DataFrame, id_col: str, k: int = 1)
 
     Places with no such target keep one row with a NULL target (a left outer join).
     """
-    ring = flooded.select(
-        "place_id", "cell", F.inline(disk_rows(F.col("coarse_cell"), k, COARSE_RES))
-    ).drop("steps")
+    ring = explode_disk(
+        flooded.select("place_id", "cell", "coarse_cell"), "coarse_cell", k, COARSE_RES
+    ).drop("steps", "coarse_cell")
     tgt = targets.select(
         F.col(id_col), F.col("cell").alias("t_cell"), F.col("coarse_cell").alias("ring_cell")
     )

@@ -53,11 +53,6 @@ def nearest_cities(
     ``count_ties``). Places with no reachable city give no row.
     """
     targets = target_cells(safe, "dest_id")
-    if targets.isEmpty():
-        cols = "place_id bigint, dest_id bigint, city_distance int"
-        if count_ties:
-            cols += ", tied_cities bigint"
-        return flooded.sparkSession.createDataFrame([], cols)
     coarse = targets.select("t_coarse").distinct()
     matched = ring_reach(flooded, coarse, k).select("coarse_cell", F.lit(True).alias("_m"))
     if fallback_when_unnamed:

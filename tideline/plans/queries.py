@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.hexgrid import COARSE_RES, FINE_RES, check_ring, disk_rows, hex_steps
+from tideline.functions.hexgrid import COARSE_RES, FINE_RES, check_ring, explode_disk, hex_steps
 from tideline.functions.parsing import check_rise
 from tideline.functions.parsing import parse_population as parse_population_col
 from tideline.operators import elevation as elev
@@ -147,10 +147,8 @@ def hex_neighbourhood(spark: SparkSession, data_dir: str, k: int = 1) -> DataFra
     places = feat.settlement_features(Catalog(spark, data_dir).osm()).where(
         F.col("cell").isNotNull()
     )
-    coarse = F.col("coarse_cell")
-    return places.select("place_id", F.inline(disk_rows(coarse, k, COARSE_RES))).select(
-        "place_id", F.col("ring_cell").alias("coarse_cell"), "steps"
-    )
+    ring = explode_disk(places.select("place_id", "coarse_cell"), "coarse_cell", k, COARSE_RES)
+    return ring.select("place_id", F.col("ring_cell").alias("coarse_cell"), "steps")
 
 
 def hex_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
