@@ -54,15 +54,34 @@ def elevation_grid(samples: DataFrame) -> DataFrame:
     return sample_cells(samples).groupBy("cell").agg(F.min("elevation").alias("elevation"))
 
 
-def min_elevation_window(samples: DataFrame) -> DataFrame:
+def min_elevation_window(samples: DataFrame, salt_buckets: int = 32) -> DataFrame:
     """The per-cell minimum through ranking, ordered by elevation (not by cell id).
 
-    Equal to ``elevation_grid`` but sorts every sample, so it is the slower form.
+    Equal to ``elevation_grid`` but sorts samples, so it is the slower form. Ranking runs
+    in two rounds so that a cell holding a large share of all samples is never sorted
+    in one task: first within ``(cell, salt)`` groups, the salt spreading each cell over
+    ``salt_buckets`` tasks, then within the cell over at most ``salt_buckets`` winners.
     """
-    indexed = sample_cells(samples)
-    rank = Window.partitionBy("cell").orderBy(F.col("elevation").asc_nulls_last())
+    salted = samples.withColumn(
+        "_salt", F.pmod(F.xxhash64("tile", "lat", "lon", "elevation"), F.lit(salt_buckets))
+    )
+    indexed = valid_samples(salted).select(
+        F.coalesce(hex_cell(F.col("lat"), F.col("lon"), FINE_RES), F.lit(-1).cast("bigint")).alias(
+            "cell"
+        ),
+        "elevation",
+        "_salt",
+    )
+    lowest_first = F.col("elevation").asc_nulls_last()
+    first_round = Window.partitionBy("cell", "_salt").orderBy(lowest_first)
+    second_round = Window.partitionBy("cell").orderBy(lowest_first)
+    winners = (
+        indexed.withColumn("_rank", F.row_number().over(first_round))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
     return (
-        indexed.withColumn("_rank", F.row_number().over(rank))
+        winners.withColumn("_rank", F.row_number().over(second_round))
         .where(F.col("_rank") == 1)
         .select("cell", "elevation")
     )

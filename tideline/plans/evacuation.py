@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.functions.parsing import check_rise, parse_safe_population
@@ -281,19 +281,18 @@ class Evacuation:
         namesakes, -1 when one of them has no harbour near.
         """
         self.search_refuges()
+        # The namesake with the nearest city (then lowest ids) speaks for the name: a
+        # grouped minimum over a struct, combined map-side, so a very common name is
+        # never gathered into one task.
+        best = F.min(F.struct("city_distance", "place_id", "dest_id", "destination", "num_evacuees"))
         city = (
             self.nearest_city.join(
                 self.flooded.select("place_id", "place", "num_evacuees"), "place_id"
             )
             .where(F.col("place").isNotNull())
-            .withColumn(
-                "_rank",
-                F.row_number().over(
-                    Window.partitionBy("place").orderBy("city_distance", "place_id", "dest_id")
-                ),
-            )
-            .where(F.col("_rank") == 1)
-            .drop("_rank")
+            .groupBy("place")
+            .agg(best.alias("_b"))
+            .select("place", "_b.*")
         )
         harbour = (
             self.nearest_harbour.join(self.flooded.select("place_id", "place"), "place_id")

@@ -14,11 +14,15 @@ def write_relocation(moves: DataFrame, path: str, fmt: str = "orc") -> str:
     """Relocation table ``place, num_evacuees, destination``, sorted by place then destination.
 
     The sort is a range-partitioned global sort, so files and rows within them ascend;
-    it runs only here, on the write path, never under the aggregates.
+    it runs only here, on the write path, never under the aggregates. When the moves
+    carry ids they break ties, so the range partitioner can split a very common place
+    name over several tasks instead of writing all its rows from one.
     """
+    keys = [F.col("place").asc_nulls_first(), F.col("destination").asc_nulls_first()]
+    keys += [F.col(c).asc_nulls_first() for c in ("place_id", "dest_id") if c in moves.columns]
     (
-        moves.select("place", "num_evacuees", "destination")
-        .orderBy(F.col("place").asc_nulls_first(), F.col("destination").asc_nulls_first())
+        moves.orderBy(*keys)
+        .select("place", "num_evacuees", "destination")
         .write.mode("overwrite")
         .format(fmt)
         .save(path)
