@@ -1,7 +1,7 @@
 import pytest
 
 from tideline.plans import queries as Q
-from tideline.plans import reference_sql as R
+from tideline.plans import duckdb_sql as R
 
 from conftest import assert_same_rows, duck, study_dir
 
@@ -67,7 +67,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_query_matches_reference_sql(spark, scale, name, sql):
+def test_query_matches_duckdb_sql(spark, scale, name, sql):
     folder = study_dir(scale)
     df = getattr(Q, name)(spark, folder)
     assert_same_rows(df, duck(folder), sql)

@@ -46,7 +46,7 @@ def test_estimated_elevation_beats_a_global_mean(spark):
 
 def test_quantiles_lie_within_one_percent_of_exact_rank(spark):
     folder = study_dir("sf0.01")
-    from tideline.plans import reference_sql as R
+    from tideline.plans import duckdb_sql as R
 
     got = {r.coarse_cell: r for r in Q.approx_elevation_quantiles(spark, folder).collect()}
     con = duck(folder)

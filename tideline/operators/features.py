@@ -16,7 +16,7 @@ from tideline.functions.hexgrid import COARSE_RES, FINE_RES, hex_cell
 WANTED_KEYS = ("name", "place", "population", "harbour")
 # Settlement categories that can flood or receive people.
 PLACE_TYPES = ("city", "town", "village", "hamlet")
-# The as-coded list of the original job, with its 'halmet' typo.
+# The legacy category list, with its 'halmet' misspelling, kept to reproduce earlier outputs.
 PLACE_TYPES_AS_CODED = ("city", "town", "village", "halmet")
 
 

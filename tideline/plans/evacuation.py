@@ -6,8 +6,8 @@ map nodes and located places) are checkpointed once, so the map and the raster a
 each scanned a single time however many outputs are asked for. ``run`` writes the
 relocation and population tables and reports the total.
 
-Default rules key everything on node ids. ``literal=True`` keeps the as-coded rules of
-the original job instead: names as keys, the ``halmet`` category, harbour distance -1
+Default rules key everything on node ids. ``literal=True`` applies the legacy rule set,
+kept to reproduce earlier outputs: names as keys, the ``halmet`` category, harbour distance -1
 when no harbour is near, and the global fallback whenever a ring city is unnamed.
 """
 
@@ -272,9 +272,9 @@ class Evacuation:
             self.nearest_city.select("place_id"), "place_id", "left_anti"
         ).select("place_id", "place", "num_evacuees")
 
-    # -- the as-coded rules --------------------------------------------------------
+    # -- the legacy rules -----------------------------------------------------------
     def _literal_moves(self) -> DataFrame:
-        """Moves keyed on names, as the original job computed them.
+        """Moves keyed on names, as the legacy rules compute them.
 
         Among namesakes the place with the nearest city speaks for the name (ties to the
         lowest place and city ids); the harbour distance is the smallest over all

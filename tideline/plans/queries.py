@@ -365,7 +365,7 @@ def unassigned_places(
 
 
 def evacuation_plan_literal(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
-    """The evacuation under the as-coded rules: the relocation table keyed on names."""
+    """The evacuation under the legacy rules: the relocation table keyed on names."""
     study = _study(spark, data_dir, rise, literal=True)
     out = study.run()
     return spark.read.parquet(out.moves).select("place", "num_evacuees", "destination")
