@@ -62,6 +62,7 @@ CASES = [
     ("unlocated_places", R.UNLOCATED_PLACES_SQL),
     ("validate_rise_scenarios", R.VALIDATE_RISE_SCENARIOS_SQL),
     ("rise_sweep", R.RISE_SWEEP_SQL),
+    ("evacuation_distance_profile", R.EVACUATION_DISTANCE_PROFILE_SQL),
 ]
 
 

@@ -92,3 +92,22 @@ def population_change(totals: DataFrame) -> DataFrame:
 def total_evacuees(moves: DataFrame) -> DataFrame:
     """One row: the sum of all moved people, NULL when nobody moves."""
     return moves.agg(F.sum("num_evacuees").cast("double").alias("total"))
+
+
+def distance_profile(routed: DataFrame, harbour_share: float = 0.25) -> DataFrame:
+    """Per destination city: places sent there, people, and grid steps they travel.
+
+    ``routed`` has ``place_id, dest_id, destination, city_distance, num_evacuees, route``.
+    Harbour-route places count with the share that goes to the city. Steps are the
+    place-to-city distance. Every aggregate combines map-side, so a destination receiving
+    a large share of all places is never gathered into one task.
+    """
+    share = F.when(F.col("route") == "harbour", F.lit(1.0 - harbour_share)).otherwise(F.lit(1.0))
+    return routed.groupBy("dest_id").agg(
+        F.first("destination", ignorenulls=True).alias("destination"),
+        F.count(F.lit(1)).alias("places"),
+        F.sum(F.col("num_evacuees") * share).alias("evacuees"),
+        F.min("city_distance").alias("min_steps"),
+        F.avg("city_distance").alias("mean_steps"),
+        F.max("city_distance").alias("max_steps"),
+    )

@@ -500,3 +500,11 @@ SELECT sc.scenario_id, sc.rise_m, coalesce(pf.flooded_places, 0) AS flooded_plac
   pf.flooded_population, pm.moved, pm.to_waterworld, coalesce(pm.destinations, 0) AS destinations
 FROM sc LEFT JOIN pf USING (rise_m) LEFT JOIN pm USING (rise_m) WHERE sc.valid"""
 )
+
+EVACUATION_DISTANCE_PROFILE_SQL = with_base(
+    """SELECT r.dest_id, any_value(r.destination) AS destination, count(*) AS places,
+  sum(CAST(f.num_evacuees AS DOUBLE) * CASE WHEN r.by_harbour THEN 0.75 ELSE 1.0 END) AS evacuees,
+  min(r.city_distance) AS min_steps, avg(r.city_distance) AS mean_steps,
+  max(r.city_distance) AS max_steps
+FROM refuge r JOIN flooded f USING (place_id) GROUP BY r.dest_id"""
+)

@@ -333,6 +333,14 @@ def evacuation_plan(
     return spark.read.parquet(out.moves)
 
 
+def evacuation_distance_profile(
+    spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, k: int = 1
+) -> DataFrame:
+    """How far evacuees travel to each destination city, in grid steps."""
+    study = _study(spark, data_dir, rise, k=k)
+    return evac.distance_profile(study.routed, study.harbour_share)
+
+
 def destination_totals(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, k: int = 1
 ) -> DataFrame:
