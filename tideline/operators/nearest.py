@@ -104,7 +104,7 @@ def nearest_search(
     )
     cols = [*keys, "tid", "steps"] + (["ties"] if count_ties else [])
     if ghosts.isEmpty():
-        empty = queries.select(*keys).limit(0)
+        empty = queries.select(*keys).where(F.lit(False))
         return empty.select(
             *keys,
             F.lit(None).cast("bigint").alias("tid"),
