@@ -38,6 +38,20 @@ from tideline.sources.storage import fresh_folder, stash
 
 log = logging.getLogger(__name__)
 
+# Bytes per populated cell id in a broadcast hash relation, with room for its overhead.
+CELL_BYTES = 64
+DEFAULT_BROADCAST_LIMIT = 64 << 20
+
+
+def broadcast_limit(spark) -> int:
+    """Largest table to broadcast: Spark's auto-broadcast threshold when it is set."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        value = int(str(raw).lower().removesuffix("b"))
+    except (TypeError, ValueError):
+        value = DEFAULT_BROADCAST_LIMIT
+    return value if value > 0 else 0
+
 
 def nearest_cities(
     flooded: DataFrame,
@@ -183,7 +197,19 @@ class Evacuation:
 
     @cached_property
     def located(self) -> DataFrame:
-        return stash(flood.join_place_elevation(self.places, self.grid))
+        """Places with their cell's lowest elevation, checkpointed once.
+
+        When the set of populated cells is small enough to broadcast (checked by
+        counting it), samples outside those cells are dropped before the raster's
+        aggregate, so only populated cells reach the shuffle; otherwise the whole raster
+        is reduced per cell and then joined.
+        """
+        cells = self.places.select("cell").where(F.col("cell").isNotNull()).distinct()
+        grid = self.grid
+        if cells.count() * CELL_BYTES <= broadcast_limit(self.spark):
+            kept = elev.sample_cells(self.samples).join(F.broadcast(cells), "cell", "left_semi")
+            grid = kept.groupBy("cell").agg(F.min("elevation").alias("elevation"))
+        return stash(flood.join_place_elevation(self.places, grid))
 
     # -- classification ------------------------------------------------------------
     @cached_property
