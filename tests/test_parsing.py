@@ -52,3 +52,16 @@ def test_rise_parameter():
     for bad in (-1, 8849, "abc", " 5", "5 ", 2.5, True, None):
         with pytest.raises(ValueError):
             check_rise(bad)
+
+
+def test_rejected_rises_are_reported(spark, tmp_path):
+    from tideline.plans.sweep import report_invalid_rises
+
+    # made-up requests for the test
+    scenarios = spark.createDataFrame(
+        [(1, "30"), (2, " 5"), (3, None), (4, "9000"), (5, "99999999999")],
+        "scenario_id long, rise string",
+    )
+    assert report_invalid_rises(scenarios, str(tmp_path / "rejected")) == 4
+    reasons = {r.scenario_id: r.reason for r in spark.read.parquet(str(tmp_path / "rejected")).collect()}
+    assert reasons == {2: "not_an_integer", 3: "missing", 4: "out_of_range", 5: "too_large"}

@@ -358,8 +358,11 @@ def destination_population(
 def total_evacuees(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, k: int = 1
 ) -> DataFrame:
-    """The total number of people moved."""
-    return _study(spark, data_dir, rise, k=k).total
+    """The total number of people moved, also printed."""
+    study = _study(spark, data_dir, rise, k=k)
+    total = stash(study.total, "total")
+    print(f"total number of evacuees at a rise of {study.rise} m: {total.first()['total']}")
+    return total
 
 
 def unassigned_places(
@@ -450,14 +453,20 @@ def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_rise_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every requested rise checked and parsed."""
-    return sweep.validate_rise_scenarios(Catalog(spark, data_dir).scenarios())
+    """Every requested rise checked and parsed; the reasons for rejections are reported."""
+    scenarios = Catalog(spark, data_dir).scenarios()
+    sweep.report_invalid_rises(scenarios, fresh_folder(spark, "rejected-rises"))
+    return sweep.validate_rise_scenarios(scenarios)
 
 
 def rise_sweep(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
-    """The evacuation summarised for every valid requested rise."""
+    """The evacuation summarised for every valid requested rise.
+
+    Invalid requests are reported with their reasons instead of failing the run.
+    """
     check_ring(k, COARSE_RES)
     cat = Catalog(spark, data_dir)
+    sweep.report_invalid_rises(cat.scenarios(), fresh_folder(spark, "rejected-rises"))
     study = Evacuation(cat.osm(), cat.elevation(), 0, k=k)
     return sweep.rise_sweep(study, cat.scenarios(), k)
 

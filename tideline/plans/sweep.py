@@ -9,6 +9,8 @@ themselves are bounded (at most 8849 whole metres), so their table is broadcast.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tideline.operators import evacuation as evac
 from tideline.operators.nearest import UNLIMITED, nearest_search, ring_reach, target_cells
 from tideline.plans.evacuation import Evacuation, nearest_harbours
 
+log = logging.getLogger(__name__)
+
 
 def validate_rise_scenarios(scenarios: DataFrame) -> DataFrame:
     """Every scenario with its raw rise text, parsed rise (NULL if invalid) and a flag."""
@@ -38,6 +42,16 @@ def invalid_rise_scenarios(scenarios: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def report_invalid_rises(scenarios: DataFrame, path: str) -> int:
+    """Write the rejected scenarios with their reasons to ``path``; return how many."""
+    rejected = invalid_rise_scenarios(scenarios)
+    rejected.write.mode("overwrite").parquet(path)
+    count = scenarios.sparkSession.read.parquet(path).count()
+    if count:
+        log.warning("%d requested rises rejected; reasons written to %s", count, path)
+    return count
+
+
 def sweep_moves(study: Evacuation, rises: DataFrame, k: int = 1) -> tuple[DataFrame, DataFrame]:
     """Flooded places and moves for every rise in ``rises`` (one column ``rise_m``).
 
