@@ -108,24 +108,26 @@ def sweep_moves(study: Evacuation, rises: DataFrame, k: int = 1) -> tuple[DataFr
             harbour, "place_id", "left"
         )
     )
-    moves = routed.select(
-        "rise_m",
-        "place_id",
-        F.inline(
-            F.when(
-                F.col("route") == "harbour",
-                F.array(
-                    F.struct(F.col("dest_id"), (F.col("num_evacuees") * 0.75).alias("n")),
-                    F.struct(F.lit(evac.WATERWORLD_ID).cast("bigint").alias("dest_id"), (F.col("num_evacuees") * 0.25).alias("n")),
-                ),
-            ).otherwise(
-                F.array(F.struct(F.col("dest_id"), F.col("num_evacuees").cast("double").alias("n")))
-            )
-        ),
-    ).withColumnRenamed("n", "num_evacuees")
+    moves = _split_per_rise(routed, study.harbour_share)
     return flooded, moves
 
 
+def _split_per_rise(routed: DataFrame, harbour_share: float) -> DataFrame:
+    """One or two moves per routed ``(rise, place)``, as in a single evacuation."""
+    people = F.col("num_evacuees").cast("double")
+    to_city = F.struct(F.col("dest_id"), (people * (1.0 - harbour_share)).alias("n"))
+    to_sea = F.struct(
+        F.lit(evac.WATERWORLD_ID).cast("bigint").alias("dest_id"), (people * harbour_share).alias("n")
+    )
+    all_city = F.struct(F.col("dest_id"), people.alias("n"))
+    moves = F.when(F.col("route") == "harbour", F.array(to_city, to_sea)).otherwise(
+        F.array(all_city)
+    )
+    return routed.select("rise_m", "place_id", F.inline(moves)).withColumnRenamed(
+        "n", "num_evacuees"
+    )
+
+
 def rise_sweep(study: Evacuation, scenarios: DataFrame, k: int = 1) -> DataFrame:
     """Per valid scenario: flooded places and people, people moved, Waterworld's share,
     and the number of destinations. Invalid scenarios give no row."""
