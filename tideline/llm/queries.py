@@ -5,14 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import bpe, packing, wavelet
-from tideline.sources.storage import fresh_folder
+from tideline.llm import bpe, packing, quality, toxicity, wavelet
+from tideline.sources.storage import fresh_folder, stash
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether fixed limits and the learned rules keep it."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    counts = stash(quality.text_statistics(docs).drop("text"), "text-statistics")
+    rules = quality.learn_rules(counts, read(spark, data_dir, "labels"))
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return counts.withColumns({"base_failed": base_failed, "failed_rule": quality.failed_rule(rules)}).withColumn(
+        "kept", ~F.col("base_failed") & F.col("failed_rule").isNull()
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tokens of which document stand where in training sequences of 1024 tokens."""
     tokenizer = bpe.read_tokenizer(bpe.tokenizer_file())
