@@ -41,6 +41,12 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def split_words(text: Column) -> Column:
+    """The longest runs of characters other than ASCII white space; none for NULL."""
+    spaced = F.translate(F.coalesce(text, F.lit("")), _SPACES[1:], " " * 5)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def _without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 
@@ -105,8 +111,7 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             ),
         )
 
-    words = F.array_remove(F.split(F.translate(body, _SPACES[1:], " " * 5), " "), "")
-    found = _let(words, counts)
+    found = _let(split_words(body), counts)
     names = ["n_words", "word_chars", "n_symbols", "n_marks", "n_lines", "n_dup_lines", "n_distinct_words", "n_repeat_words"]
     kept = [c for c in docs.columns if c not in names]
     return docs.withColumn("_counts", found).select(*kept, *(F.col("_counts")[n].alias(n) for n in names))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import bpe, packing, quality, toxicity, wavelet
+from tideline.llm import bpe, packing, quality, repeated_bytes, repeated_passages, toxicity, wavelet
 from tideline.sources.storage import fresh_folder, stash
 
 
@@ -34,6 +34,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    left = repeated_passages.remove_repeated_passages(docs)
+    kept = F.array_join(quality.split_words(F.col("text")), " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that also start earlier."""
+    left = repeated_bytes.remove_repeated_bytes(read(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tokens of which document stand where in training sequences of 1024 tokens."""
     tokenizer = bpe.read_tokenizer(bpe.tokenizer_file())

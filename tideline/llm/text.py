@@ -18,9 +18,8 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-#: Odd multiplier of the polynomial hashes and its inverse modulo 2**64.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+#: Odd multipliers of the polynomial hashes.
+BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -43,11 +42,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of ``values[s:e]`` for every pair of ``start`` and ``end``; equal spans hash alike."""
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BASE) -> np.ndarray:
+    """Hash of ``values[s:e]`` for every pair of ``start`` and ``end``; equal spans hash alike.
+
+    Another odd ``base`` gives hashes that are independent of these.
+    """
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(values)), out=total[1:])
-    return mix((total[end] - total[start]) * powers(INVERSE, len(values) + 1)[start])
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(base, len(values)), out=total[1:])
+    inverse = powers(pow(base, -1, 1 << 64), len(values) + 1)
+    return mix((total[end] - total[start]) * inverse[start])
 
 
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
