@@ -76,7 +76,7 @@ def maximal_repeats(
     order = np.asarray(pc.sort_indices(suffixes)).astype(np.int64)
     start, row, length = start[order], row[order], length[order]
     shared = _shared_prefixes(data, start, length)
-    left = np.where(start > at[row], data[start - 1], _MIXED).astype(np.int64)
+    left = np.where(start > at[row], data[start - 1].astype(np.int64), _MIXED)
 
     # Only groups of suffixes that share enough and have different bytes before them hold repeats.
     opens = np.flatnonzero(shared < least)
