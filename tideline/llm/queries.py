@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import bpe, packing, quality, repeated_bytes, repeated_passages, toxicity, wavelet
+from tideline.llm import bpe, jaccard, packing, quality, repeated_bytes, repeated_passages, toxicity, wavelet
 from tideline.sources.storage import fresh_folder, stash
 
 
@@ -34,6 +34,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, linked by nine tenths of their three-word shingles."""
+    return jaccard.link_documents(read(spark, data_dir, "documents"), percent=90, size=3)
+
+
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier one has."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
