@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import bpe, jaccard, packing, quality, repeated_bytes, repeated_passages, toxicity, wavelet
+from tideline.llm import bpe, jaccard, language_model, packing, quality, repeated_bytes, repeated_passages, toxicity, wavelet
 from tideline.sources.storage import fresh_folder, stash
 
 
@@ -34,6 +34,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every text in a model learned from six sevenths of the documents."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, linked by nine tenths of their three-word shingles."""
     return jaccard.link_documents(read(spark, data_dir, "documents"), percent=90, size=3)
