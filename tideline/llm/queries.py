@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import bpe, jaccard, language_model, packing, quality, repeated_bytes, repeated_passages, toxicity, wavelet
+from tideline.llm import bpe, jaccard, language_model, nearest_vectors, packing, piece_codec, quality, repeated_bytes, repeated_passages, toxicity, wavelet
 from tideline.sources.storage import fresh_folder, stash
 
 
@@ -41,6 +41,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    rows = read(spark, data_dir, "embeddings")
+    return nearest_vectors.nearest_vectors(rows, rows.where("vec_id % 20 = 0"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text encoded with a SentencePiece model, checked against the original library."""
+    with open(bpe.tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        encoded = piece_codec.encode_texts(read(spark, data_dir, "documents"), f.read())
+    return encoded.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, linked by nine tenths of their three-word shingles."""
     return jaccard.link_documents(read(spark, data_dir, "documents"), percent=90, size=3)
