@@ -1,5 +1,62 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences, in five stages.
+
+Every stage takes the documents that its predecessor kept, and the folder with the other tables. All
+but the last return documents with the columns they came with.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tideline.llm import bpe, jaccard, packing, quality, repeated_passages, toxicity
+from tideline.sources.storage import stash
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Leave out documents whose toxicity is 0.7 or more."""
+    model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return toxicity.score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.7").select(*docs.columns)
+
+
+def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Leave out documents that meet a learned rule for poor quality."""
+    counts = stash(quality.text_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
+    rules = quality.learn_rules(counts, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    poor = counts.where(quality.failed_rule(rules).isNotNull()).select("doc_id")
+    return docs.join(poor, "doc_id", "left_anti")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep of each group of documents that share four fifths of their shingles the first one."""
+    groups = jaccard.link_documents(docs, percent=80, size=5)
+    copies = groups.where("component_id <> doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages that an earlier document has already; documents that this leaves empty go."""
+    left = repeated_passages.remove_repeated_passages(docs)
+    return left.where((F.col("n_words") == 0) | (F.col("n_removed") < F.col("n_words"))).select(*docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack what is left into sequences of 1024 tokens."""
+    return packing.pack_documents(docs, bpe.read_tokenizer(bpe.tokenizer_file()))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("quality rules", drop_poor),
+    ("near copies", drop_near_copies),
+    ("repeated passages", drop_repeated_passages),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages applied to the table ``documents``, each written and read again for the next."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stash(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return docs

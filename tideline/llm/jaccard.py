@@ -7,7 +7,8 @@ better, so some of them are also indexed with each one of their shingles left ou
 a difference there. ``plan_bands`` weighs the number of index entries against chance meetings for
 every band of sizes. Sets that meet are compared exactly.
 
-Equal sets count as one from the start. Sets that meet, directly or by others, form a group; large
+Only sets that may be similar to any other are indexed: those that share enough of their shingles
+with the rest of the corpus. Equal sets count as one from the start. Sets that meet, directly or by others, form a group; large
 groups are compared in blocks, so that no task holds more than two blocks of sets. Documents without
 a word have an empty set and are linked with nothing. Repeated rows of a document don't matter.
 """
@@ -20,16 +21,18 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.components import connected_components
+from tideline.llm.repeated_hashes import is_repeated, repeated_hashes
 from tideline.llm.text import BASE, Words, binary_column, blocks, mix, ragged, span_hashes
 from tideline.sources.storage import stash
 
 _BLOCK = 1500
 _PARTS = 256
-_CHANCE = 1000
+_CHANCE = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,11 @@ def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(column) + 1))
 
 
+def _only(hashes: np.ndarray, at: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    size = np.diff(at)
+    return hashes[np.repeat(chosen, size)], np.append(0, np.cumsum(size[chosen]))
+
+
 def index_entries(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and value of every index entry of the sets in ``hashes``, cut at ``at``."""
     size = np.diff(at)
@@ -111,11 +119,15 @@ def index_entries(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(rows), np.concatenate(values)
 
 
-def _index(size: int, percent: int):
+def _index(size: int, percent: int, repeated: Broadcast):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each block and part of the index, with packed entries."""
         for block in blocks(batches):
             hashes, at = shingles(block.column("text"), size)
+            shared = np.diff(np.append(0, np.cumsum(is_repeated(repeated.value, hashes)))[at])
+            linkable = 100 * shared >= percent * np.diff(at)
+            hashes, at = _only(hashes, at, linkable)
+            block = block.filter(pa.array(linkable))
             row, value = index_entries(hashes, at, percent)
             name = np.diff(np.append(np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(BASE))))[at])
             doc = np.asarray(block.column("doc_id"))
@@ -234,7 +246,8 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     described = stash(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, name_1 long, name_2 long"), "shingle-sets")
-    entries = docs.mapInArrow(_index(size, percent), "part int, entries binary, names binary, docs binary")
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, lambda text: shingles(text, size)[0]))
+    entries = docs.mapInArrow(_index(size, percent, repeated), "part int, entries binary, names binary, docs binary")
     meet = stash(entries.repartition("part").mapInArrow(_meetings, "a long, b long"), "meetings")
     groups = connected_components(meet)
 

@@ -5,7 +5,7 @@ it with the lowest hash, so equal windows have equal minimisers wherever they st
 windows that share one travel together as one packed string, and all strings with a minimiser
 meet in one bucket. Four steps find what repeats:
 
-1. ``repeated_seeds`` marks in a bit array of fixed size which minimisers occur twice or more.
+1. ``repeated_hashes`` marks in a bit array of fixed size which minimisers occur twice or more.
    It may mark too many, never too few, and it alone is broadcast.
 2. ``packed_strings`` writes the strings with such minimisers, with their documents and places.
 3. ``first_places`` keeps equal strings once, with their first place, and compares the different
@@ -22,11 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.llm.repeated_hashes import is_repeated, repeated_hashes
 from tideline.llm.text import BASE, OTHER_BASE, Words, binary_column, blocks, ragged, span_hashes, string_buffers
 from tideline.sources.storage import stash
 
-_SLOTS = 28
-_SEGMENTS = 8
 _LOW = np.uint64(0xFFFFFFFF)
 _PLACE = 1 << 40
 
@@ -85,51 +84,17 @@ def minimiser_runs(units, window: int, seed: int) -> tuple[np.ndarray, np.ndarra
     return row[opens], at[opens], at[last] + window, hashes[chosen[opens]]
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)
-
-
-def repeated_seeds(docs: DataFrame, form: type, window: int, seed: int) -> np.ndarray:
-    """A bit for each slot of hashes: whether two or more runs of windows have a minimiser there."""
-    size = 1 << (_SLOTS - _SEGMENTS)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=form.text_at_once):
-            slots = np.sort(_slots(minimiser_runs(form(block.column("text")), window, seed)[3]))
-            cuts = np.searchsorted(slots, np.arange((1 << _SEGMENTS) + 1) * size)
-            inner = (slots % size).astype("<u4").view(np.uint8)
-            segments = pa.array(np.arange(1 << _SEGMENTS, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([segments, binary_column(inner, 4 * cuts)], names=["segment", "slots"])
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        times: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for segment, slots in zip(batch.column("segment").to_pylist(), batch.column("slots").to_pylist(), strict=True):
-                seen = times.setdefault(segment, np.zeros(size, np.uint8))
-                found, count = np.unique(np.frombuffer(slots, "<u4"), return_counts=True)
-                seen[found] = np.minimum(seen[found] + np.minimum(count, 2), 2)
-        for segment, seen in times.items():
-            bits = np.packbits(seen > 1, bitorder="little").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([bits])], names=["segment", "bits"])
-
-    found = docs.select("text").mapInArrow(find, "segment int, slots binary").repartition("segment")
-    out = np.zeros((1 << _SEGMENTS, size // 8), np.uint8)
-    for row in found.mapInArrow(mark, "segment int, bits binary").toLocalIterator():
-        out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
-
-
 def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataFrame:
     """The packed strings whose minimiser may repeat: bucket, name_1 and name_2 (a hash of 128 bits),
     doc_id, start and end (units) and string."""
-    marked = docs.sparkSession.sparkContext.broadcast(repeated_seeds(docs, form, window, seed))
+    found = repeated_hashes(docs, lambda text: minimiser_runs(form(text), window, seed)[3], form.text_at_once)
+    marked = docs.sparkSession.sparkContext.broadcast(found)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=form.text_at_once):
             units = form(block.column("text"))
             row, start, end, bucket = minimiser_runs(units, window, seed)
-            slots = _slots(bucket)
-            keep = (marked.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+            keep = is_repeated(marked.value, bucket)
             row, start, end, bucket = row[keep], start[keep], end[keep], bucket[keep]
             names = [span_hashes(units.values, start, end, base).astype(np.int64) for base in (BASE, OTHER_BASE)]
             doc = np.asarray(block.column("doc_id"))[row]
