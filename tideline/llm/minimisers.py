@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.repeated_hashes import is_repeated, repeated_hashes
-from tideline.llm.text import BASE, OTHER_BASE, Words, binary_column, blocks, ragged, span_hashes, string_buffers
-from tideline.sources.storage import stash
+from tideline.llm.text import BASE, OTHER_BASE, Words, binary_column, blocks, mix, ragged, span_hashes, string_buffers
+from tideline.sources.storage import fresh_folder
 
 _LOW = np.uint64(0xFFFFFFFF)
 _PLACE = 1 << 40
@@ -81,7 +81,8 @@ def minimiser_runs(units, window: int, seed: int) -> tuple[np.ndarray, np.ndarra
     row = np.repeat(np.arange(len(windows)), windows)
     opens = np.flatnonzero(np.append(True, (chosen[1:] != chosen[:-1]) | (row[1:] != row[:-1])))
     last = np.append(opens[1:], len(at)) - 1
-    return row[opens], at[opens], at[last] + window, hashes[chosen[opens]]
+    # The lowest hashes lie close together; mixed again, they spread over all buckets.
+    return row[opens], at[opens], at[last] + window, mix(hashes[chosen[opens]] + np.uint64(1))
 
 
 def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataFrame:
@@ -103,7 +104,9 @@ def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataF
 
     fields = ["bucket", "name_1", "name_2", "doc_id", "start", "end", "string"]
     schema = ", ".join(f"{f} long" for f in fields[:-1]) + ", string binary"
-    return stash(docs.select("doc_id", "text").mapInArrow(pack, schema), "packed-strings")
+    path = fresh_folder(docs.sparkSession, "packed-strings")
+    docs.select("doc_id", "text").mapInArrow(pack, schema).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 #: Compares the strings of whole buckets: buckets, strings, first documents and first starts in;
