@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.components import connected_components
-from tideline.llm.repeated_hashes import is_repeated, repeated_hashes
+from tideline.llm.repeated_hashes import repeated_hashes
 from tideline.llm.text import BASE, Words, binary_column, blocks, mix, ragged, span_hashes
 from tideline.sources.storage import stash
 
@@ -124,7 +124,7 @@ def _index(size: int, percent: int, repeated: Broadcast):
         """One row for each block and part of the index, with packed entries."""
         for block in blocks(batches):
             hashes, at = shingles(block.column("text"), size)
-            shared = np.diff(np.append(0, np.cumsum(is_repeated(repeated.value, hashes)))[at])
+            shared = np.diff(np.append(0, np.cumsum(repeated.value.has(hashes)))[at])
             linkable = 100 * shared >= percent * np.diff(at)
             hashes, at = _only(hashes, at, linkable)
             block = block.filter(pa.array(linkable))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.repeated_hashes import is_repeated, repeated_hashes
+from tideline.llm.repeated_hashes import repeated_hashes
 from tideline.llm.text import BASE, OTHER_BASE, Words, binary_column, blocks, mix, ragged, span_hashes, string_buffers
 from tideline.sources.storage import fresh_folder
 
@@ -87,7 +87,11 @@ def minimiser_runs(units, window: int, seed: int) -> tuple[np.ndarray, np.ndarra
 
 def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataFrame:
     """The packed strings whose minimiser may repeat: bucket, name_1 and name_2 (a hash of 128 bits),
-    doc_id, start and end (units) and string."""
+    doc_id, start and end (units).
+
+    Of equal strings in a block of texts, the first also has the string and how often it is there
+    (``times``), so that a string with many copies travels once for each block.
+    """
     found = repeated_hashes(docs, lambda text: minimiser_runs(form(text), window, seed)[3], form.text_at_once)
     marked = docs.sparkSession.sparkContext.broadcast(found)
 
@@ -95,15 +99,25 @@ def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataF
         for block in blocks(batches, size=form.text_at_once):
             units = form(block.column("text"))
             row, start, end, bucket = minimiser_runs(units, window, seed)
-            keep = is_repeated(marked.value, bucket)
+            keep = marked.value.has(bucket)
             row, start, end, bucket = row[keep], start[keep], end[keep], bucket[keep]
             names = [span_hashes(units.values, start, end, base).astype(np.int64) for base in (BASE, OTHER_BASE)]
-            doc = np.asarray(block.column("doc_id"))[row]
-            columns = [bucket.astype(np.int64), *names, doc, start - units.first[row], end - units.first[row]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), units.pack(start, end)], names=fields)
-
-    fields = ["bucket", "name_1", "name_2", "doc_id", "start", "end", "string"]
-    schema = ", ".join(f"{f} long" for f in fields[:-1]) + ", string binary"
+            doc, place = np.asarray(block.column("doc_id"))[row], start - units.first[row]
+            order = np.lexsort((place, doc, names[1], names[0]))
+            row, start, end, doc, place = (x[order] for x in (row, start, end, doc, place))
+            bucket, *names = (x[order] for x in (bucket, *names))
+            first = np.flatnonzero(np.append(True, (names[0][1:] != names[0][:-1]) | (names[1][1:] != names[1][:-1]))[: len(row)])
+            times = np.zeros(len(row), np.int32)
+            times[first] = np.diff(np.append(first, len(row)))
+            which = np.full(len(row), -1)
+            which[first] = np.arange(len(first))
+            strings = units.pack(start[first], end[first]).take(pa.array(which, mask=which < 0))
+            spans = [x.astype(np.int32) for x in (place, place + end - start)]
+            columns = [bucket.astype(np.int64), *names, doc, *spans, times]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), strings], names=fields)
+
+    schema = "bucket long, name_1 long, name_2 long, doc_id long, start int, end int, times int, string binary"
+    fields = [x.split()[0] for x in schema.split(", ")]
     path = fresh_folder(docs.sparkSession, "packed-strings")
     docs.select("doc_id", "text").mapInArrow(pack, schema).write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
@@ -117,16 +131,18 @@ Compare = Callable[[np.ndarray, pa.Array, np.ndarray, np.ndarray], tuple[np.ndar
 def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
     """For every distinct string, the spans in it that repeat and where each occurs first."""
     place = F.col("doc_id").cast("decimal(38,0)") * F.lit(_PLACE) + F.col("start")
-    distinct = strings.groupBy("bucket", "name_1", "name_2", "string").agg(
+    # The strings of a bucket move together once; grouping them needs no further move.
+    distinct = strings.where("times > 0").repartition("bucket").groupBy("bucket", "name_1", "name_2", "string").agg(
         F.min(place.cast("decimal(38,0)")).alias("place"),
-        F.count("*").alias("times"),
+        F.sum("times").alias("times"),
         F.max(F.col("end") - F.col("start")).alias("length"),
     )
     document = F.floor(F.col("place") / F.lit(_PLACE).cast("decimal(38,0)")).cast("long")
     distinct = distinct.withColumn("first_doc", document).withColumn(
         "first_start", (F.col("place") - F.col("first_doc").cast("decimal(38,0)") * _PLACE).cast("long")
     )
-    names = ["name_1", "name_2", "offset", "length", "first_doc", "first_start"]
+    schema = "name_1 long, name_2 long, offset int, length int, first_doc long, first_start int"
+    names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
 
     def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compared(table: pa.Table) -> pa.RecordBatch:
@@ -143,7 +159,9 @@ def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
             which = np.concatenate([whole, rest[found[0]]])
             spans = [np.zeros(len(whole), np.int64), value["length"][whole], value["first_doc"][whole], value["first_start"][whole]]
             columns = [value["name_1"][which], value["name_2"][which], *(np.concatenate([a, b]) for a, b in zip(spans, found[1:], strict=True))]
-            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=names)
+            kinds_here = [pa.int32() if k == "int" else pa.int64() for k in kinds]
+            arrays = [pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds_here, strict=True)]
+            return pa.RecordBatch.from_arrays(arrays, names=list(names))
 
         waiting: pa.Table | None = None
         for batch in batches:
@@ -159,8 +177,8 @@ def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
 
     columns = ["bucket", "name_1", "name_2", "string", "times", "length", "first_doc", "first_start"]
     return (
-        distinct.select(*columns).repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(compare_buckets, ", ".join(f"{n} long" for n in names))
+        distinct.select(*columns).sortWithinPartitions("bucket")
+        .mapInArrow(compare_buckets, schema)
     )
 
 

@@ -23,13 +23,25 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _SLOTS)).astype(np.int64)
 
 
-def is_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether each hash may occur more than once."""
-    slots = _slots(hashes)
-    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+class RepeatedHashes:
+    """The bit array, which travels compressed: most of its bits are alike."""
 
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
 
-def repeated_hashes(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray], text_at_once: int = 8 << 20) -> np.ndarray:
+    def __getstate__(self) -> tuple[bytes, int]:
+        return pa.compress(self.bits.tobytes(), "zstd", asbytes=True), len(self.bits)
+
+    def __setstate__(self, state: tuple[bytes, int]) -> None:
+        self.bits = np.frombuffer(pa.decompress(state[0], state[1], "zstd", asbytes=True), np.uint8)
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may occur more than once."""
+        slots = _slots(hashes)
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def repeated_hashes(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray], text_at_once: int = 8 << 20) -> RepeatedHashes:
     """The bit array for the hashes that ``hashes`` takes from blocks of the column ``text``."""
     size, segments = 1 << (_SLOTS - _SEGMENTS), np.arange(1 << _SEGMENTS, dtype=np.int32)
 
@@ -58,4 +70,4 @@ def repeated_hashes(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray], t
     out = np.zeros((len(segments), size // 8), np.uint8)
     for row in found.mapInArrow(mark, "segment int, bits binary").toLocalIterator():
         out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
+    return RepeatedHashes(out.ravel())
