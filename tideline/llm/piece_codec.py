@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from tideline.llm.text import binary_column, blocks
 
 MARKER = "▁"
-_UNIGRAM, _NORMAL, _BYTE_SIZE = 1, 1, 16 << 20
+_UNIGRAM, _NORMAL, _BYTE_SIZE = 1, 1, 8 << 20
 
 
 @dataclass

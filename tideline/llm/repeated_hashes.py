@@ -41,7 +41,7 @@ class RepeatedHashes:
         return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
 
 
-def repeated_hashes(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray], text_at_once: int = 8 << 20) -> RepeatedHashes:
+def repeated_hashes(docs: DataFrame, hashes: Callable[[pa.Array], np.ndarray], text_at_once: int = 4 << 20) -> RepeatedHashes:
     """The bit array for the hashes that ``hashes`` takes from blocks of the column ``text``."""
     size, segments = 1 << (_SLOTS - _SEGMENTS), np.arange(1 << _SEGMENTS, dtype=np.int32)
 

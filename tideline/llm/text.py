@@ -101,7 +101,7 @@ class Words:
 
 
 def blocks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 8 << 20
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that one block holds about ``size`` bytes of text, or one longer row."""
     for batch in batches:
