@@ -61,7 +61,7 @@ def _decimal_digits() -> tuple[str, str]:
 
 
 _DIGITS_FROM, _DIGITS_TO = _decimal_digits()
-RISE_PATTERN = r"^[+-]?\p{Nd}+$"
+RISE_PATTERN = r"^[+-]?\p{Nd}+\z"
 _RISE_RE = re.compile(r"^[+-]?\d+$")
 
 

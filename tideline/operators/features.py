@@ -109,15 +109,18 @@ def filter_features(pivoted: DataFrame, place_types=PLACE_TYPES) -> DataFrame:
     )
 
 
-def settlements(features: DataFrame, place_types=PLACE_TYPES) -> DataFrame:
+def settlements(features: DataFrame, place_types=PLACE_TYPES, tagged: bool = True) -> DataFrame:
     """Places that can flood or receive people, with their fine cell.
 
     A place has a listed category, a population key and no harbour key at all: any
-    harbour tag, even ``'no'``, marks a port that neither evacuates nor receives.
+    harbour tag, even ``'no'``, marks a port that neither evacuates nor receives. Without
+    ``tagged``, places that lack the population key are returned too.
     Columns: ``place_id, name, category, population, lat, lon, cell, coarse_cell``.
     """
     return features.where(
-        F.col("place").isin(*place_types) & F.col("has_population") & ~F.col("has_harbour")
+        F.col("place").isin(*place_types)
+        & (F.col("has_population") | F.lit(not tagged))
+        & ~F.col("has_harbour")
     ).select(
         F.col("id").alias("place_id"),
         "name",

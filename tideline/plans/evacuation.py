@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -45,12 +46,11 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 def broadcast_limit(spark) -> int:
     """Largest table to broadcast: Spark's auto-broadcast threshold when it is set."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        value = int(str(raw).lower().removesuffix("b"))
-    except (TypeError, ValueError):
-        value = DEFAULT_BROADCAST_LIMIT
-    return value if value > 0 else 0
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
+    parts = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", raw)
+    if parts is None:
+        return DEFAULT_BROADCAST_LIMIT
+    return max(0, int(parts[1]) << (10 * " kmgtp".index(parts[2] or " ")))
 
 
 def nearest_cities(
@@ -149,6 +149,7 @@ class Outputs:
     moves: str
     relocation: str
     population: str
+    unassigned: str
     total: float | None
 
 
@@ -247,6 +248,8 @@ class Evacuation:
         """
         if "nearest_city" in self.__dict__ and "nearest_harbour" in self.__dict__:
             return
+        # Both searches read these; built first, they are computed once and not once per thread.
+        _ = self.features, self.located
         with ThreadPoolExecutor(max_workers=2) as pool:
             city = pool.submit(lambda: self.nearest_city)
             harbour = pool.submit(lambda: self.nearest_harbour)
@@ -345,7 +348,6 @@ class Evacuation:
                 "_pop",
                 F.when(F.col("dest_id") == evac.WATERWORLD_ID, F.lit(0.0)).otherwise(F.col("_pop")),
             )
-            .where(F.col("destination").isNotNull())
             .groupBy("destination")
             .agg(
                 F.min("dest_id").alias("dest_id"),
@@ -357,7 +359,8 @@ class Evacuation:
 
     # -- the writing job -----------------------------------------------------------
     def run(self, out_dir: str | None = None) -> Outputs:
-        """Write moves, the sorted relocation table and the population table; report the total.
+        """Write the moves, the sorted relocation table, the population table and the flooded
+        places that get no city; report the total.
 
         The moves are written once as Parquet and everything else is derived from that
         table, so the three outputs agree and a lost executor never re-decides a move.
@@ -374,7 +377,9 @@ class Evacuation:
         population = sinks.write_population(
             evac.population_change(destinations), os.path.join(out_dir, "population")
         )
+        unassigned = fresh_folder(self.spark, "unassigned")
+        self.unassigned.write.parquet(unassigned)
         total = evac.total_evacuees(moves).first()["total"]
         log.info("rise %s m: %s evacuees in total", self.rise, total)
         print(f"total number of evacuees at a rise of {self.rise} m: {total}")
-        return Outputs(moves_path, relocation, population, total)
+        return Outputs(moves_path, relocation, population, unassigned, total)

@@ -545,12 +545,12 @@ def bucketed_cell_join(spark: SparkSession, data_dir: str, buckets: int = 1188)
 
 def stream_cell_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest elevation per cell, kept by a stream over the sample files."""
-    return streams.stream_cell_elevation(spark, data_dir, "elevation_samples.parquet")
+    return streams.stream_cell_elevation(spark, Catalog(spark, data_dir).path("elevation_samples"))
 
 
 def stream_osm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every changed entity, kept by a stream over the change files."""
-    return streams.stream_osm_changes(spark, data_dir, "osm_changes.parquet").select(
+    return streams.stream_osm_changes(spark, Catalog(spark, data_dir).path("osm_changes")).select(
         "type", "id", "version", "action", "lat", "lon", "tags", "ts"
     )
 
@@ -567,15 +567,16 @@ def stream_flooded_places(spark: SparkSession, data_dir: str, rise: int = DEFAUL
         ),
         "stream-places",
     )
-    return streams.stream_flooded_places(spark, static, rise, data_dir, "elevation_samples.parquet")
+    samples = Catalog(spark, data_dir).path("elevation_samples")
+    return streams.stream_flooded_places(spark, static, rise, samples)
 
 
 # -- estimates ---------------------------------------------------------------------------
 
 
 def impute_place_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed or predicted evacuees for every settlement."""
-    places = feat.settlement_features(Catalog(spark, data_dir).osm())
+    """Parsed or predicted evacuees for every settlement, with a population tag or without."""
+    places = feat.settlements(feat.feature_nodes(Catalog(spark, data_dir).osm()), tagged=False)
     return estimation.impute_population(places)
 
 

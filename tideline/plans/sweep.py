@@ -80,8 +80,11 @@ def sweep_moves(study: Evacuation, rises: DataFrame, k: int = 1) -> tuple[DataFr
     matched = ring_reach(flooded, coarse, k, keys=("rise_m",), eligible=dry).select(
         "rise_m", "coarse_cell", F.lit(True).alias("_m")
     )
+    # At a rise that covers every city there is nothing to search for.
+    highest = cities.agg(F.max("t_elev")).first()[0]
     queries = (
-        flooded.select("rise_m", "cell", "coarse_cell")
+        flooded.where(F.col("rise_m") < F.lit(highest))
+        .select("rise_m", "cell", "coarse_cell")
         .distinct()
         .join(matched, ["rise_m", "coarse_cell"], "left")
         .select(

@@ -121,14 +121,20 @@ def read_scenarios(spark: SparkSession, path: str, fmt: str | None = None) -> Da
 
 
 class Catalog:
-    """The four inputs of a study, found as ``<root>/<name>.parquet``."""
+    """The four inputs of a study, found as ``<root>/<name>.parquet`` or ``<root>/<name>.orc``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, f"{name}.parquet")
+        """Where a table is: its ORC export if that is all there is, else Parquet."""
+        parquet, orc = (os.path.join(self.root, f"{name}.{kind}") for kind in ("parquet", "orc"))
+        return orc if self._exists(orc) and not self._exists(parquet) else parquet
+
+    def _exists(self, path: str) -> bool:
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(place)
 
     def osm(self, full: bool = False) -> DataFrame:
         return read_osm(self.spark, self.path("osm_entities"), full=full)

@@ -28,6 +28,8 @@ def file_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``pattern``.
 
+    ``folder`` may be a single file too. Spark streams one only where the path is a pattern, so
+    the last letter is written as a set of one.
     The stored schema is taken from the files present at start; columns are then cast
     to the declared schema by the caller.
     """
@@ -35,7 +37,8 @@ def file_stream(
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    path = folder.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _epoch_writer(sink: str):
@@ -150,12 +153,13 @@ def start_change_state(
 
 
 def read_change_state(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per changed entity from its newest change; deletes keep their row."""
+    """One row per changed entity from its newest change; deletes keep their row, without values."""
     rows = _batches(spark, sink, STATE_SCHEMA)
     return (
         rows.groupBy("type", "id")
         .agg(F.max_by(F.struct(*STATE_COLUMNS), F.struct("version", "change_id")).alias("s"))
         .select("type", "id", "s.*")
+        .withColumns({c: F.when(~F.col("action").eqNullSafe("delete"), F.col(c)) for c in ("lat", "lon", "tags")})
     )
 
 
