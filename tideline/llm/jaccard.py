@@ -33,6 +33,7 @@ from tideline.sources.storage import stash
 _BLOCK = 1500
 _PARTS = 256
 _CHANCE = 100_000
+_LEFT_OUT = np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,10 @@ def _only(hashes: np.ndarray, at: np.ndarray, chosen: np.ndarray) -> tuple[np.nd
 
 
 def index_entries(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and value of every index entry of the sets in ``hashes``, cut at ``at``."""
+    """The row and value of every index entry of the sets in ``hashes``, cut at ``at``.
+
+    The last bit of a value is set if a shingle was left out.
+    """
     size = np.diff(at)
     bands = plan_bands(percent, int(size.max(initial=0)))
     lows = np.array([b.low for b in bands] or [1])
@@ -109,11 +113,11 @@ def index_entries(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.
         places = np.tile(np.arange(band.segments), len(chosen)).astype(np.uint64)
         sums = total[high] - total[low]
         rows.append(np.repeat(chosen, band.segments))
-        values.append(mix(sums + mix(places + salt)))
+        values.append(mix(sums + mix(places + salt)) & ~_LEFT_OUT)
         loose = segment < band.loose
         rows.append(chosen[order[loose]])
         left = sums[key[loose]] - mix(hashes[which[loose]])
-        values.append(mix(left + mix(segment[loose].astype(np.uint64) + salt)))
+        values.append(mix(left + mix(segment[loose].astype(np.uint64) + salt)) | _LEFT_OUT)
     if not rows:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(rows), np.concatenate(values)
@@ -144,13 +148,22 @@ def _index(size: int, percent: int, repeated: Broadcast):
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each index entry that different sets share, a link from the first of them to the others."""
+    """For each index entry that different sets share, a link from the first of them to the others.
+
+    Sets that meet only with a shingle left out on both sides differ by two there, so an entry that
+    no set has in full links nothing.
+    """
     held: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
     for batch in batches:
         for part, *packed in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True):
             held.setdefault(part, []).append(tuple(packed))
     for part in list(held):
         entry, name, doc = (np.frombuffer(b"".join(x), "<i8") for x in zip(*held.pop(part), strict=True))
+        full, entry = entry & 1 == 0, entry >> 1
+        order = np.argsort(entry[full])
+        at = np.searchsorted(entry[full], entry, sorter=order)
+        known = np.append(entry[full][order], -1 << 63)[at] == entry
+        entry, name, doc = entry[known], name[known], doc[known]
         order = np.lexsort((doc, name, entry))
         entry, name, doc = entry[order], name[order], doc[order]
         new = np.append(True, (entry[1:] != entry[:-1]) | (name[1:] != name[:-1]))[: len(entry)]

@@ -124,8 +124,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, top: int = 20, sample:
     rows, queries = (x.where(good & (F.size("embedding") == usual["n"])).select("vec_id", "embedding") for x in (rows, queries))
     length = F.expr("aggregate(embedding, 0D, (s, x) -> s + double(x) * double(x))")
     longest = float(rows.agg(F.sqrt(F.max(length))).first()[0])
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()["embedding"]
-    model = rows.sparkSession.sparkContext.broadcast(fit_codes(np.stack(chosen).astype(np.float64), longest, top))
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()["embedding"].to_pylist()
+    model = rows.sparkSession.sparkContext.broadcast(fit_codes(np.array(chosen, np.float64), longest, top))
 
     equal = Window.partitionBy("embedding").orderBy("vec_id")
     rows = rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= top + 1).drop("copy")

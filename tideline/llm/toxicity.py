@@ -207,7 +207,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) ->
     )
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(4)) == 0
     runs = sample.where(~held_back).mapInArrow(_count_runs, "run long, toxic long, ordinary long")
-    counts = runs.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas()
+    counts = runs.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow()
     model = fit_counts(
         counts["run"].to_numpy().astype(np.uint64), counts["toxic"].to_numpy(), counts["ordinary"].to_numpy()
     )
@@ -219,6 +219,6 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) ->
                 found = pa.array(document_toxicity(block.column("text"), shared.value))
                 yield pa.RecordBatch.from_arrays([found, block.column("toxic").cast(pa.int32())], names=["x", "toxic"])
 
-        held = sample.where(held_back).mapInArrow(measure, "x double, toxic int").toPandas()
+        held = sample.where(held_back).mapInArrow(measure, "x double, toxic int").toArrow()
         model.slope, model.shift = _logistic(held["x"].to_numpy(), held["toxic"].to_numpy() == 1)
     return model
