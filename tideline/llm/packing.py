@@ -32,7 +32,7 @@ SCHEMA = (
     " sequence_id long, offset long, ids binary"
 )
 _NAMES = [x.split()[0] for x in SCHEMA.split(",")]
-_TEXT_AT_ONCE = 12 << 20
+_TEXT_AT_ONCE = 20 << 20
 _MERGED = 1 << 62
 
 

@@ -24,7 +24,7 @@ from tideline.llm import bpe
 from tideline.llm.text import binary_column, blocks
 
 SHARD = "first_doc long, n_tokens long, doc_ids array<long>, lengths array<long>, zeros array<long>, planes array<binary>"
-_TEXT_AT_ONCE = 12 << 20
+_TEXT_AT_ONCE = 20 << 20
 _WORD = 64
 
 
