@@ -259,7 +259,7 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     described = stash(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, name_1 long, name_2 long"), "shingle-sets")
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, lambda text: shingles(text, size)[0]))
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, lambda text: (shingles(text, size)[0], None)))
     entries = docs.mapInArrow(_index(size, percent, repeated), "part int, entries binary, names binary, docs binary")
     meet = stash(entries.repartition("part").mapInArrow(_meetings, "a long, b long"), "meetings")
     groups = connected_components(meet)

@@ -5,9 +5,10 @@ it with the lowest hash, so equal windows have equal minimisers wherever they st
 windows that share one travel together as one packed string, and all strings with a minimiser
 meet in one bucket. Four steps find what repeats:
 
-1. ``repeated_hashes`` marks in a bit array of fixed size which minimisers occur twice or more.
-   It may mark too many, never too few, and it alone is broadcast.
-2. ``packed_strings`` writes the strings with such minimisers, with their documents and places.
+1. ``repeated_hashes`` marks in bit arrays of fixed size which minimisers occur twice or more, and
+   which of them in different strings. It may mark too many, never too few, and it alone is broadcast.
+2. ``packed_strings`` writes the strings with such minimisers, with their documents and places. Where
+   all strings of a minimiser are equal, their hash and place are enough.
 3. ``first_places`` keeps equal strings once, with their first place, and compares the different
    strings of a bucket. Thousands of copies of a string are one row here.
 4. ``repeated_spans`` returns to the places and collects for each document what occurred before.
@@ -89,10 +90,17 @@ def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataF
     """The packed strings whose minimiser may repeat: bucket, name_1 and name_2 (a hash of 128 bits),
     doc_id, start and end (units).
 
-    Of equal strings in a block of texts, the first also has the string and how often it is there
-    (``times``), so that a string with many copies travels once for each block.
+    Of equal strings in a block of texts, the first also has how often it is there (``times``) and,
+    if other strings may share its minimiser, the string itself. So a string with many copies travels
+    once for each block at most.
     """
-    found = repeated_hashes(docs, lambda text: minimiser_runs(form(text), window, seed)[3], form.text_at_once)
+
+    def buckets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        units = form(text)
+        _, start, end, bucket = minimiser_runs(units, window, seed)
+        return bucket, span_hashes(units.values, start, end)
+
+    found = repeated_hashes(docs, buckets, form.text_at_once)
     marked = docs.sparkSession.sparkContext.broadcast(found)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +117,10 @@ def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataF
             first = np.flatnonzero(np.append(True, (names[0][1:] != names[0][:-1]) | (names[1][1:] != names[1][:-1]))[: len(row)])
             times = np.zeros(len(row), np.int32)
             times[first] = np.diff(np.append(first, len(row)))
+            sent = first[marked.value.differ(bucket[first])]
             which = np.full(len(row), -1)
-            which[first] = np.arange(len(first))
-            strings = units.pack(start[first], end[first]).take(pa.array(which, mask=which < 0))
+            which[sent] = np.arange(len(sent))
+            strings = units.pack(start[sent], end[sent]).take(pa.array(which, mask=which < 0))
             spans = [x.astype(np.int32) for x in (place, place + end - start)]
             columns = [bucket.astype(np.int64), *names, doc, *spans, times]
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), strings], names=fields)
