@@ -219,3 +219,33 @@ def test_ids_of_irregular_texts(tokenizer):
     odd = ["", None, " ", "a  b", " x", "x ", "a \n b\n c", "it's 'they  'll", "<|endoftext|> a", "\x1c b", "é 　è"]
     ids, at = bpe.encode(tokenizer, pa.array(odd), 9)
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [expected_ids(tokenizer, t, 9) for t in odd]
+
+
+def test_rows_without_an_id(spark, docs, texts, tokenizer, tmp_path):
+    nameless = spark.createDataFrame([(None, texts[9], ""), (None, None, "")], SCHEMA)
+    rows = docs.unionByName(nameless).coalesce(2).withColumns({"spans": F.lit(1), "_counts": F.lit(2), "string": F.lit(3)})
+    found = lambda df: df.where("doc_id is null")
+
+    left = repeated_passages.remove_repeated_passages(rows)
+    assert left.count() == len(texts) + 2 and {r["text"] for r in found(left).collect()} == {texts[9], None}
+    left = repeated_bytes.remove_repeated_bytes(rows)
+    assert left.count() == len(texts) + 2 and found(left).where("n_removed > 0").count() == 0
+    linked = jaccard.link_documents(rows)
+    assert linked.count() == len(texts) + 2 and found(linked).where("component_id is not null").count() == 0
+    assert found(language_model.score_texts(rows, rows)).count() == 2
+    assert found(quality.text_statistics(rows)).count() == 2
+    assert {r["doc_tokens"] for r in found(packing.pack_documents(rows, tokenizer)).collect()} == {
+        len(expected_ids(tokenizer, t, 0)) for t in (texts[9], None)
+    }
+    wavelet.write_token_files(rows, str(tmp_path / "ids"), tokenizer, end_id=2, shard_tokens=500)
+    assert found(wavelet.read_token_files(spark, str(tmp_path / "ids"))).count() == 2
+
+
+def test_counts_of_words_that_are_not_broadcast(docs, monkeypatch):
+    repeated = docs.unionByName(docs.where("doc_id = 9"))
+    order = ["doc_id", "n_known", "base_score"]
+    whole = [tuple(r) for r in language_model.score_texts(repeated, docs).select(order).orderBy(order).collect()]
+    monkeypatch.setattr(language_model, "_MOST_WORDS", 5)
+    joined = [tuple(r) for r in language_model.score_texts(repeated, docs).select(order).orderBy(order).collect()]
+    assert [r[:2] for r in joined] == [r[:2] for r in whole]
+    assert np.allclose([r[2] for r in joined], [r[2] for r in whole])

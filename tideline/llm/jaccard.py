@@ -10,7 +10,7 @@ every band of sizes. Sets that meet are compared exactly.
 Only sets that may be similar to any other are indexed: those that share enough of their shingles
 with the rest of the corpus. Equal sets count as one from the start. Sets that meet, directly or by others, form a group; large
 groups are compared in blocks, so that no task holds more than two blocks of sets. Documents without
-a word have an empty set and are linked with nothing. Repeated rows of a document don't matter.
+a word have an empty set and are linked with nothing, as are rows without a ``doc_id``. Repeated rows of a document don't matter.
 """
 
 from __future__ import annotations
@@ -260,7 +260,7 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     docs = docs.select("doc_id", "text")
     described = stash(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, name_1 long, name_2 long"), "shingle-sets")
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, lambda text: (shingles(text, size)[0], None)))
-    entries = docs.mapInArrow(_index(size, percent, repeated), "part int, entries binary, names binary, docs binary")
+    entries = docs.where("doc_id is not null").mapInArrow(_index(size, percent, repeated), "part int, entries binary, names binary, docs binary")
     meet = stash(entries.repartition("part").mapInArrow(_meetings, "a long, b long"), "meetings")
     groups = connected_components(meet)
 
@@ -287,5 +287,5 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     named = described.where("n_shingles > 0").groupBy("name_1", "name_2").agg(F.min("doc_id").alias("node"))
     named = named.join(linked, "node", "left").select("name_1", "name_2", F.coalesce("component", "node").alias("component_id"))
     return described.join(named, ["name_1", "name_2"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )

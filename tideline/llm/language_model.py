@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -203,6 +204,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled, keys, values = model.value
         pairs = LogFrequencyFilter(filled)
+        row = TaskContext.get().partitionId() << 40
         for block in blocks(batches):
             tokens, at = _tokens(block.column("text"))
             distinct, code = np.unique(tokens, return_inverse=True)
@@ -222,14 +224,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             offsets = np.append(0, np.cumsum(rare))[at]
             unknown = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[rare].astype(np.int64)))
             sums = [np.add.reduceat(x, at[:-1]) for x in ((~rare).astype(np.int64), alone, smoothed)]
+            numbers = pa.array(np.arange(row, row + len(block)))
+            row += len(block)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(np.diff(at)), *map(pa.array, sums), unknown],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                [numbers, block.column("doc_id"), pa.array(np.diff(at)), *map(pa.array, sums), unknown],
+                names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
             )
 
     scored = stash(
         docs.select("doc_id", "text").mapInArrow(
-            score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+            score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
         ),
         "text-scores",
     )
@@ -243,11 +247,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     counted = counts.where("kind = 0").select("keys", "counts").mapInArrow(rare_counts, "word long, count long")
     more = (
-        scored.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("times"))
-        .join(counted, "word").groupBy("doc_id")
+        scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+        .join(counted, "word").groupBy("row")
         .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more"))
     )
-    return scored.join(more, "doc_id", "left").na.fill(0, ["more_known", "more"]).select(
+    return scored.join(more, "row", "left").na.fill(0, ["more_known", "more"]).select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.col("more_known")).alias("n_known"),

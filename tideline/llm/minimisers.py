@@ -7,7 +7,7 @@ meet in one bucket. Four steps find what repeats:
 
 1. ``repeated_hashes`` marks in bit arrays of fixed size which minimisers occur twice or more, and
    which of them in different strings. It may mark too many, never too few, and it alone is broadcast.
-2. ``packed_strings`` writes the strings with such minimisers, with their documents and places. Where
+2. ``packed_strings`` finds the strings with such minimisers, with their documents and places. Where
    all strings of a minimiser are equal, their hash and place are enough.
 3. ``first_places`` keeps equal strings once, with their first place, and compares the different
    strings of a bucket. Thousands of copies of a string are one row here.
@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.repeated_hashes import repeated_hashes
-from tideline.llm.text import BASE, OTHER_BASE, Words, binary_column, blocks, mix, ragged, span_hashes, string_buffers
-from tideline.sources.storage import fresh_folder
+from tideline.llm.text import OTHER_BASE, Words, binary_column, blocks, mix, ragged, span_hashes, string_buffers
 
 _LOW = np.uint64(0xFFFFFFFF)
 _PLACE = 1 << 40
@@ -86,50 +85,60 @@ def minimiser_runs(units, window: int, seed: int) -> tuple[np.ndarray, np.ndarra
     return row[opens], at[opens], at[last] + window, mix(hashes[chosen[opens]] + np.uint64(1))
 
 
-def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> DataFrame:
-    """The packed strings whose minimiser may repeat: bucket, name_1 and name_2 (a hash of 128 bits),
-    doc_id, start and end (units).
+def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The packed strings whose minimiser may repeat, and all their occurrences.
 
-    Of equal strings in a block of texts, the first also has how often it is there (``times``) and,
-    if other strings may share its minimiser, the string itself. So a string with many copies travels
-    once for each block at most.
+    A string is known by its bucket and its hash (``name``). The first table has each string once for
+    each block of texts, with its first place there (doc_id, start, end in units), how often the block
+    has it (``times``) and, if others may share its bucket, the string itself. The second has bucket,
+    name, doc_id and start of every occurrence; it is found anew, which takes less than keeping it.
+    Rows without a ``doc_id`` are left out.
     """
 
-    def buckets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def named(text: pa.Array):
         units = form(text)
-        _, start, end, bucket = minimiser_runs(units, window, seed)
-        return bucket, span_hashes(units.values, start, end)
+        row, start, end, bucket = minimiser_runs(units, window, seed)
+        return units, row, start, end, bucket, span_hashes(units.values, start, end, OTHER_BASE)
 
-    found = repeated_hashes(docs, buckets, form.text_at_once)
+    found = repeated_hashes(docs, lambda text: named(text)[4:], form.text_at_once)
     marked = docs.sparkSession.sparkContext.broadcast(found)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(block: pa.RecordBatch):
+        units, row, *columns = named(block.column("text"))
+        keep = marked.value.has(columns[2])
+        row, start, end, bucket, name = (x[keep] for x in (row, *columns))
+        return units, np.asarray(block.column("doc_id"))[row], start, end, start - units.first[row], bucket, name
+
+    def batch(schema: str, *columns) -> pa.RecordBatch:
+        names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
+        types = {"long": pa.int64(), "int": pa.int32()}
+        arrays = [pa.array(c.astype(types[k].to_pandas_dtype())) if k in types else c for c, k in zip(columns, kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, names=list(names))
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=form.text_at_once):
-            units = form(block.column("text"))
-            row, start, end, bucket = minimiser_runs(units, window, seed)
-            keep = marked.value.has(bucket)
-            row, start, end, bucket = row[keep], start[keep], end[keep], bucket[keep]
-            names = [span_hashes(units.values, start, end, base).astype(np.int64) for base in (BASE, OTHER_BASE)]
-            doc, place = np.asarray(block.column("doc_id"))[row], start - units.first[row]
-            order = np.lexsort((place, doc, names[1], names[0]))
-            row, start, end, doc, place = (x[order] for x in (row, start, end, doc, place))
-            bucket, *names = (x[order] for x in (bucket, *names))
-            first = np.flatnonzero(np.append(True, (names[0][1:] != names[0][:-1]) | (names[1][1:] != names[1][:-1]))[: len(row)])
-            times = np.zeros(len(row), np.int32)
-            times[first] = np.diff(np.append(first, len(row)))
-            sent = first[marked.value.differ(bucket[first])]
-            which = np.full(len(row), -1)
+            units, doc, start, end, place, bucket, name = repeated(block)
+            order = np.lexsort((place, doc, name, bucket))
+            bucket, name = bucket[order], name[order]
+            first = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (bucket[1:] != bucket[:-1]))[: len(name)])
+            times = np.diff(np.append(first, len(name)))
+            bucket, name, chosen = bucket[first], name[first], order[first]
+            sent = np.flatnonzero(marked.value.differ(bucket))
+            which = np.full(len(first), -1)
             which[sent] = np.arange(len(sent))
-            strings = units.pack(start[sent], end[sent]).take(pa.array(which, mask=which < 0))
-            spans = [x.astype(np.int32) for x in (place, place + end - start)]
-            columns = [bucket.astype(np.int64), *names, doc, *spans, times]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), strings], names=fields)
+            text = units.pack(start[chosen[sent]], end[chosen[sent]]).take(pa.array(which, mask=which < 0))
+            begin, length = place[chosen], (end - start)[chosen]
+            yield batch(string_schema, bucket, name, doc[chosen], begin, begin + length, times, text)
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, size=form.text_at_once):
+            _, doc, _, _, place, bucket, name = repeated(block)
+            yield batch(place_schema, bucket, name, doc, place)
 
-    schema = "bucket long, name_1 long, name_2 long, doc_id long, start int, end int, times int, string binary"
-    fields = [x.split()[0] for x in schema.split(", ")]
-    path = fresh_folder(docs.sparkSession, "packed-strings")
-    docs.select("doc_id", "text").mapInArrow(pack, schema).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    place_schema = "bucket long, name long, doc_id long, start int"
+    string_schema = f"{place_schema}, end int, times int, string binary"
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    return docs.mapInArrow(strings, string_schema), docs.mapInArrow(occurrences, place_schema)
 
 
 #: Compares the strings of whole buckets: buckets, strings, first documents and first starts in;
@@ -141,7 +150,7 @@ def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
     """For every distinct string, the spans in it that repeat and where each occurs first."""
     place = F.col("doc_id").cast("decimal(38,0)") * F.lit(_PLACE) + F.col("start")
     # The strings of a bucket move together once; grouping them needs no further move.
-    distinct = strings.where("times > 0").repartition("bucket").groupBy("bucket", "name_1", "name_2", "string").agg(
+    distinct = strings.repartition("bucket").groupBy("bucket", "name", "string").agg(
         F.min(place.cast("decimal(38,0)")).alias("place"),
         F.sum("times").alias("times"),
         F.max(F.col("end") - F.col("start")).alias("length"),
@@ -150,7 +159,7 @@ def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
     distinct = distinct.withColumn("first_doc", document).withColumn(
         "first_start", (F.col("place") - F.col("first_doc").cast("decimal(38,0)") * _PLACE).cast("long")
     )
-    schema = "name_1 long, name_2 long, offset int, length int, first_doc long, first_start int"
+    schema = "bucket long, name long, offset int, length int, first_doc long, first_start int"
     names, kinds = zip(*(x.split() for x in schema.split(", ")), strict=True)
 
     def compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +176,7 @@ def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
             found = compare(bucket[rest], column["string"].take(pa.array(rest)), value["first_doc"][rest], value["first_start"][rest])
             which = np.concatenate([whole, rest[found[0]]])
             spans = [np.zeros(len(whole), np.int64), value["length"][whole], value["first_doc"][whole], value["first_start"][whole]]
-            columns = [value["name_1"][which], value["name_2"][which], *(np.concatenate([a, b]) for a, b in zip(spans, found[1:], strict=True))]
+            columns = [bucket[which], value["name"][which], *(np.concatenate([a, b]) for a, b in zip(spans, found[1:], strict=True))]
             kinds_here = [pa.int32() if k == "int" else pa.int64() for k in kinds]
             arrays = [pa.array(c.astype(k.to_pandas_dtype())) for c, k in zip(columns, kinds_here, strict=True)]
             return pa.RecordBatch.from_arrays(arrays, names=list(names))
@@ -184,14 +193,14 @@ def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
         if waiting is not None and waiting.num_rows:
             yield compared(waiting)
 
-    columns = ["bucket", "name_1", "name_2", "string", "times", "length", "first_doc", "first_start"]
+    columns = ["bucket", "name", "string", "times", "length", "first_doc", "first_start"]
     return (
         distinct.select(*columns).sortWithinPartitions("bucket")
         .mapInArrow(compare_buckets, schema)
     )
 
 
-def repeated_spans(strings: DataFrame, places: DataFrame, same_document: bool) -> DataFrame:
+def repeated_spans(occurrences: DataFrame, places: DataFrame, same_document: bool) -> DataFrame:
     """For each document the spans that also start earlier: doc_id and spans (start, end in units).
 
     With ``same_document``, an earlier start in the same document counts too.
@@ -200,7 +209,7 @@ def repeated_spans(strings: DataFrame, places: DataFrame, same_document: bool) -
     start = F.col("start") + F.col("offset")
     if same_document:
         earlier = earlier | ((F.col("first_doc") == F.col("doc_id")) & (F.col("first_start") < start))
-    found = strings.select("name_1", "name_2", "doc_id", "start").join(places, ["name_1", "name_2"]).where(earlier)
+    found = occurrences.join(places, ["bucket", "name"]).where(earlier)
     span = F.struct(start.alias("start"), (start + F.col("length")).alias("end"))
     return found.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 

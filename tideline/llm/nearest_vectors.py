@@ -9,7 +9,7 @@ For inner products of vectors of unequal length, one more component fills every
 the largest length. The radius is learned with the rotations; where it finds too few, it is widened.
 
 Vectors that are NULL, zero, of another length than most, or hold a NULL or a number that is not
-finite take no part. Of equal vectors only as many stay in the index as a result can hold, those
+finite take no part, nor do rows without a ``vec_id``. Of equal vectors only as many stay in the index as a result can hold, those
 with the smallest ids, which outrank the others. An empty table gives no rows.
 """
 
@@ -115,7 +115,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, top: int = 20, sample:
     the lowest hashes of their ids; all are indexed. Returns query_id, rank, vec_id and score.
     """
     good = F.expr(
-        "exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))"
+        "vec_id is not null and exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))"
     )
     result = "query_id long, vec_id long, score double"
     usual = rows.where(good).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()

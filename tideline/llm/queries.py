@@ -85,6 +85,6 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = bpe.read_tokenizer(bpe.tokenizer_file())
     wavelet.write_token_files(read(spark, data_dir, "documents"), path, tokenizer, end_id=2)
     docs = wavelet.read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return docs.join(wavelet.shard_starts(spark, path), "first_doc").select(
+    return docs.join(wavelet.shard_starts(spark, path), "shard").select(
         "doc_id", (F.col("shard_start") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -7,7 +7,7 @@ by different bytes is a maximal repeat, and all its suffixes are its occurrences
 but the earliest is removed. Matches never cross documents; overlapping ones count.
 
 NULL counts as an empty text, and texts shorter than the length stay whole. Rows with one
-``doc_id`` count as one document. Of the input's columns, ``doc_id`` alone is returned.
+``doc_id`` count as one document; those without one stay whole. Of the input's columns, ``doc_id`` alone is returned.
 """
 
 from __future__ import annotations
@@ -126,9 +126,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, seed: int = 32) ->
 
     A removed run may begin or end inside a character, so ``kept`` is binary.
     """
-    strings = minimisers.packed_strings(docs, minimisers.ByteUnits, length, seed)
+    strings, occurrences = minimisers.packed_strings(docs, minimisers.ByteUnits, length, seed)
     places = minimisers.first_places(strings, _earliest(length))
-    spans = minimisers.repeated_spans(strings, places, same_document=True)
+    spans = minimisers.repeated_spans(occurrences, places, same_document=True)
     return (
         docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
         .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

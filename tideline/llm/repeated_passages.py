@@ -5,7 +5,7 @@ them whole tells which are equal. A word goes if it lies in a window whose words
 document with a smaller ``doc_id``. Windows are judged on the input, not on what is left of it.
 
 NULL and empty texts, and those shorter than a window, stay as they are. Rows with one ``doc_id``
-count as one document. Columns named ``n_words`` or ``n_removed`` are replaced, others kept.
+count as one document; those without one stay as they are. Columns named ``n_words`` or ``n_removed`` are replaced, others kept.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def _sorted_windows(window: int) -> minimisers.Compare:
     return compare
 
 
-def _remove(names: list[str]):
+def _remove(names: list[str], spans: str):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             text = block.column("text")
             words = Words(text)
-            gone = minimisers.covered_units(block.column("_spans"), words.first)
+            gone = minimisers.covered_units(block.column(spans), words.first)
             removed = np.add.reduceat(np.append(gone, False).astype(np.int64), words.first[:-1]) if len(gone) else np.zeros(len(text), np.int64)
             removed = np.where(words.counts > 0, removed, 0)
             if gone.any():
@@ -69,8 +69,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, seed: int = 5) -
     """``docs`` without the words of passages that an earlier document has, and with ``n_words``
     and ``n_removed``, the numbers of words before and of those removed."""
     docs = docs.drop("n_words", "n_removed")
-    strings = minimisers.packed_strings(docs, minimisers.WordUnits, window, seed)
+    strings, occurrences = minimisers.packed_strings(docs, minimisers.WordUnits, window, seed)
     places = minimisers.first_places(strings, _sorted_windows(window))
-    spans = minimisers.repeated_spans(strings, places, same_document=False).withColumnRenamed("spans", "_spans")
+    spans = minimisers.repeated_spans(occurrences, places, same_document=False)
+    own = "_".join(["spans", *docs.columns])  # longer than any column's name, so equal to none
     schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("n_removed", LongType())
-    return docs.join(spans, "doc_id", "left").select(*docs.columns, "_spans").mapInArrow(_remove(schema.names), schema)
+    found = docs.join(spans.withColumnRenamed("spans", own), "doc_id", "left").select(*docs.columns, own)
+    return found.mapInArrow(_remove(schema.names, own), schema)

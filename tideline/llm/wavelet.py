@@ -7,23 +7,25 @@ position, how often an id occurs before a position, and where its n-th occurrenc
 unpacking the rest.
 
 Documents are written in ascending order of ``doc_id``; one file holds one shard of whole
-documents. NULL text counts as empty. Repeated ids keep all their rows. Other columns are
-ignored, and an empty table gives files without shards.
+documents. NULL text counts as empty. Repeated ids keep all their rows, and rows without one come
+first. Other columns are ignored, and an empty table gives files without shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe
 from tideline.llm.text import binary_column, blocks
 
-SHARD = "first_doc long, n_tokens long, doc_ids array<long>, lengths array<long>, zeros array<long>, planes array<binary>"
+SHARD = "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, zeros array<long>, planes array<binary>"
 _TEXT_AT_ONCE = 20 << 20
 _WORD = 64
 
@@ -121,13 +123,14 @@ class WaveletMatrix:
 def _write_shards(tokenizer: str, end_id: int, bits: int, shard_tokens: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, docs, lengths, held = [], [], [], 0
+        numbers = count(TaskContext.get().partitionId() << 32)
 
         def shard() -> pa.RecordBatch:
             tree = WaveletMatrix.build(np.concatenate(ids), bits)
             row = {
-                "first_doc": docs[0][0].item(),
+                "shard": next(numbers),
                 "n_tokens": tree.length,
-                "doc_ids": np.concatenate(docs),
+                "doc_ids": pa.concat_arrays(docs).to_pylist(),
                 "lengths": np.concatenate(lengths),
                 "zeros": tree.zeros,
                 "planes": tree.planes,
@@ -138,12 +141,12 @@ def _write_shards(tokenizer: str, end_id: int, bits: int, shard_tokens: int):
 
         for block in blocks(batches, size=_TEXT_AT_ONCE):
             coded, at = bpe.encode(tokenizer, block.column("text"), end_id)
-            doc_ids, row = np.asarray(block.column("doc_id")), 0
+            doc_ids, row = block.column("doc_id"), 0
             while row < len(doc_ids):
                 stop = int(np.searchsorted(at, at[row] + shard_tokens - held, "right")) - 1
                 stop = min(max(stop, row + (not held)), len(doc_ids))
                 ids.append(coded[at[row] : at[stop]])
-                docs.append(doc_ids[row:stop])
+                docs.append(doc_ids.slice(row, stop - row))
                 lengths.append(np.diff(at[row : stop + 1]))
                 held += int(at[stop] - at[row])
                 row = stop
@@ -189,32 +192,32 @@ def _read_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 row["doc_ids"].values,
-                pa.array(np.full(n, row["first_doc"].as_py())),
+                pa.array(np.full(n, row["shard"].as_py())),
                 pa.array(ends - lengths),
                 pa.array(lengths),
                 binary_column(ids, np.append(0, 4 * ends)),
             ],
-            names=["doc_id", "first_doc", "start", "n_tokens", "ids"],
+            names=["doc_id", "shard", "start", "n_tokens", "ids"],
         )
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document's ids from the files: doc_id, first_doc (its shard), start in the shard,
-    n_tokens and ids (little-endian unsigned 32-bit integers)."""
+    """Every document's ids from the files: doc_id, shard, start in the shard, n_tokens and ids
+    (little-endian unsigned 32-bit integers)."""
     return (
         spark.read.schema(SHARD).parquet(path)
-        .mapInArrow(_read_ids, "doc_id long, first_doc long, start long, n_tokens long, ids binary")
+        .mapInArrow(_read_ids, "doc_id long, shard long, start long, n_tokens long, ids binary")
     )
 
 
 def shard_starts(spark: SparkSession, path: str) -> DataFrame:
-    """For every shard, named by its first document, the number of ids in all shards before it.
+    """For every shard the number of ids in all shards before it. Shards are numbered in their order.
 
     One small row per shard is ordered, whatever the size of the files.
     """
-    before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    shards = spark.read.schema(SHARD).parquet(path).select("first_doc", "n_tokens")
-    return shards.select("first_doc", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = spark.read.schema(SHARD).parquet(path).select("shard", "n_tokens")
+    return shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
 
 
 def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
@@ -227,7 +230,7 @@ def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
             doc = np.searchsorted(ends, at, "right")
             starts = ends - np.asarray(row["lengths"].values)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.asarray(row["doc_ids"].values)[doc]), pa.array(at - starts[doc])], names=["doc_id", "position"]
+                [row["doc_ids"].values.take(pa.array(doc)), pa.array(at - starts[doc])], names=["doc_id", "position"]
             )
 
     return spark.read.schema(SHARD).parquet(path).mapInArrow(find, "doc_id long, position long")
