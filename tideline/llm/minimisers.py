@@ -131,7 +131,7 @@ def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> tuple
             yield batch(string_schema, bucket, name, doc[chosen], begin, begin + length, times, text)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, size=form.text_at_once):
+        for block in blocks(batches, size=1 << 20):
             _, doc, _, _, place, bucket, name = repeated(block)
             yield batch(place_schema, bucket, name, doc, place)
 

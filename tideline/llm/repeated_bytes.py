@@ -105,7 +105,7 @@ def _earliest(least: int) -> minimisers.Compare:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, size=1 << 20):
         data, at = string_buffers(block.column("text"))
         gone = minimisers.covered_units(block.column("spans"), at)
         before, opens = np.append(0, np.cumsum(gone)), gone.copy()

@@ -44,7 +44,7 @@ def _sorted_windows(window: int) -> minimisers.Compare:
 
 def _remove(names: list[str], spans: str):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=1 << 20):
             text = block.column("text")
             words = Words(text)
             gone = minimisers.covered_units(block.column(spans), words.first)
