@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe, jaccard, packing, quality, repeated_passages, toxicity
+from tideline.llm.labelled import labelled_sample
 from tideline.sources.storage import stash
 
 
@@ -19,12 +20,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return toxicity.score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.7").select(*docs.columns)
 
 
-def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that meet a learned rule for poor quality."""
-    counts = stash(quality.text_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
-    rules = quality.learn_rules(counts, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    poor = counts.where(quality.failed_rule(rules).isNotNull()).select("doc_id")
-    return docs.join(poor, "doc_id", "left_anti")
+def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str, per_class: int = 10_000) -> DataFrame:
+    """Leave out documents that meet a learned rule for poor quality.
+
+    The rules are learned from at most ``per_class`` good and as many poor documents. Each text is then
+    judged within its own row, so that no text is moved.
+    """
+    sample = labelled_sample(spark.read.parquet(f"{data_dir}/labels.parquet"), "quality", per_class)
+    known = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi")
+    rules = quality.learn_rules(quality.text_statistics(known), sample)
+    counted = quality.text_statistics(docs.select(F.struct("*").alias("document"), "text"))
+    return counted.where(quality.failed_rule(rules).isNull()).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

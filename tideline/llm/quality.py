@@ -114,7 +114,8 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     found = _let(split_words(body), counts)
     names = ["n_words", "word_chars", "n_symbols", "n_marks", "n_lines", "n_dup_lines", "n_distinct_words", "n_repeat_words"]
     kept = [c for c in docs.columns if c not in names]
-    return docs.withColumn("_counts", found).select(*kept, *(F.col("_counts")[n].alias(n) for n in names))
+    # As a generator's output the counts are computed once, also where a filter on them follows.
+    return docs.select(*kept, F.inline(F.array(found)))
 
 
 def _measures() -> dict[str, Column]:

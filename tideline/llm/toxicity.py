@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tideline.llm.labelled import labelled_sample
 from tideline.llm.text import Words, blocks, ragged
 from tideline.sources.storage import stash
 
@@ -199,12 +200,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) ->
     At most ``per_class`` labelled documents of each class are used, those with the lowest hashes
     of their ids. A quarter of them is held back from counting to fit the logistic curve.
     """
-    order = F.xxhash64("doc_id")
-    known = labels.select("doc_id", "toxic").dropna()
-    chosen = [known.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(per_class) for y in (0, 1)]
-    sample = stash(
-        docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"), "toxicity-sample"
-    )
+    chosen = labelled_sample(labels, "toxic", per_class)
+    sample = stash(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
     held_back = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(4)) == 0
     runs = sample.where(~held_back).mapInArrow(_count_runs, "run long, toxic long, ordinary long")
     counts = runs.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow()
