@@ -249,3 +249,12 @@ def test_counts_of_words_that_are_not_broadcast(docs, monkeypatch):
     joined = [tuple(r) for r in language_model.score_texts(repeated, docs).select(order).orderBy(order).collect()]
     assert [r[:2] for r in joined] == [r[:2] for r in whole]
     assert np.allclose([r[2] for r in joined], [r[2] for r in whole])
+
+
+@pytest.mark.parametrize("most_words", [5, 1 << 21])
+def test_scores_do_not_depend_on_the_size_of_the_filter(docs, monkeypatch, most_words):
+    scores = lambda: [r["score"] for r in language_model.score_texts(docs, docs.where("doc_id % 3 > 0")).orderBy("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr(language_model, "_MOST_PAIRS", 5)
+    monkeypatch.setattr(language_model, "_MOST_WORDS", most_words)
+    assert np.allclose(scores(), whole, rtol=1e-6)

@@ -6,8 +6,9 @@ pairs are rounded down to powers of two. A pair of level n is put into the filte
 no. The filter has a fixed number of bits and is broadcast.
 
 Counts of single words are exact. Those of frequent words are broadcast, at most ``_MOST_WORDS`` of
-them; for all others a text keeps the hashes of its words and joins their counts. Pairs are kept
-from the lowest count on at which ``_MOST_PAIRS`` suffice.
+them; for all others a text keeps the hashes of its words and joins their counts. The filter holds
+pairs from the lowest count on at which it has at most ``_MOST_PAIRS``; a text keeps the hashes of
+its other pairs too and joins their counts, rounded alike. So these limits don't change the scores.
 
 Letters A-Z count as lower case, and each text ends with an end token. NULL counts as an empty text,
 which is the end token alone. Repeated rows are counted and scored each on their own. Without
@@ -17,6 +18,7 @@ training texts every word is unknown.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tideline.llm.text import Words, binary_column, blocks, mix
+from tideline.llm.text import Words, binary_column, blocks, mix, string_buffers
 from tideline.sources.storage import stash
 
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -34,8 +36,12 @@ _FILTER_BITS = 28
 _PART_BITS = 10
 _PROBES = 4
 _LEVELS = 48
+#: Pairs outside the filter are looked up in so many turns, each of which needs disk for its share only.
+_TURNS = 4
 #: Weight of pairs in the interpolation.
 _PAIR_WEIGHT = 0.1
+#: A pair that a text looks up, and what its count is multiplied with to compare it with the word alone.
+_ASKED = np.dtype([("pair", "<u8"), ("weight", "<f4")])
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,6 +157,98 @@ def _least(levels: list[int], most: int) -> int:
     return 1 << (level - 1)
 
 
+def _deal(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+    """The pairs that texts look up in one turn, packed by the first bits of their hashes."""
+    parts = np.arange(turn, 1 << _PART_BITS, _TURNS)
+    for block in blocks(batches, column="pairs"):
+        data, at = string_buffers(block.column("pairs"))
+        asked = data.view(_ASKED)
+        row = np.repeat(np.asarray(block.column("row")), np.diff(at) // _ASKED.itemsize)
+        part = (asked["pair"] >> np.uint64(64 - _PART_BITS)).astype(np.int64)
+        order = np.flatnonzero(part % _TURNS == turn)
+        order = order[np.argsort(part[order], kind="stable")]
+        cuts = np.searchsorted(part[order], np.append(parts, 1 << _PART_BITS))
+        columns = [binary_column(np.ascontiguousarray(x[order]).view(np.uint8), x.itemsize * cuts) for x in (asked["pair"], asked["weight"], row)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(parts.astype(np.int32)), pa.array(np.ones(len(parts), np.int32)), *columns],
+            names=["part", "asks", "keys", "numbers", "rows"],
+        )
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the pairs found add to the scores of texts; the counts of a part come before its questions."""
+    here, keys, counts = -1, np.zeros(0, np.uint64), np.zeros(0, np.float64)
+    for batch in batches:
+        rows, gains = [np.zeros(0, np.int64)], [np.zeros(0)]
+        for part, asks, pairs, numbers, row in zip(*(batch.column(c) for c in range(5)), strict=True):
+            pairs = np.frombuffer(pairs.as_buffer(), "<u8")
+            if not asks.as_py():
+                here, keys = part.as_py(), pairs
+                counts = 2.0 ** (np.frombuffer(numbers.as_buffer(), np.uint8) - 1.0)
+            elif part.as_py() == here and len(keys) and len(pairs):
+                place = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
+                found = np.flatnonzero(keys[place] == pairs)
+                rows.append(np.frombuffer(row.as_buffer(), "<i8")[found])
+                gains.append(np.log10(1 + counts[place[found]] * np.frombuffer(numbers.as_buffer(), "<f4")[found]))
+        distinct, which = np.unique(np.concatenate(rows), return_inverse=True)
+        total = np.bincount(which, np.concatenate(gains), len(distinct))
+        yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(total)], names=["row", "gain"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        asked = np.empty(batch.num_rows, _ASKED)
+        asked["pair"], asked["weight"] = np.asarray(batch.column("pair")).view(np.uint64), np.asarray(batch.column("weight"))
+        packed = binary_column(asked.view(np.uint8), _ASKED.itemsize * np.arange(len(asked) + 1))
+        yield pa.RecordBatch.from_arrays([batch.column("row"), packed], names=["row", "pairs"])
+
+
+def _settled(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` stashed, and the shuffle files that led to it given back at once."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        # Only plans made from here on follow the setting.
+        return stash(df.select("*"), purpose)
+    finally:
+        conf.set(name, before)
+
+
+def _pair_gains(scored: DataFrame, counts: DataFrame, rare_words: DataFrame, least_pair: int) -> DataFrame:
+    """What pairs outside the filter add to the score of each row."""
+
+    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, count = _unpack(row)
+                few = count < least_pair
+                packed = keys[few].tobytes(), _levels(count[few]).astype(np.uint8).tobytes(), b""
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["part"]], pa.int32()), pa.array([0], pa.int32()), *(pa.array([x]) for x in packed)],
+                    names=["part", "asks", "keys", "numbers", "rows"],
+                )
+
+    schema = "part int, asks int, keys binary, numbers binary, rows binary"
+    with_rare = scored.select("row", F.explode("rare_pairs").alias("p")).select("row", "p.*")
+    for name, more in (("before", 0), ("word", 1)):
+        # Rows without a rare word here stay out of the join, where they would all meet in one task.
+        counted = with_rare.join(rare_words.withColumnRenamed("word", name), name)
+        counted = counted.withColumn("weight", F.col("weight") / (F.col("count") + more)).select(with_rare.columns)
+        with_rare = counted.unionByName(with_rare.where(F.col(name).isNull()))
+    with_rare = with_rare.select("row", "pair", "weight").mapInArrow(_pack, "row long, pairs binary")
+    asked = scored.select("row", "pairs").unionByName(_settled(with_rare, "rare-pairs"))
+
+    def gains(turn: int) -> DataFrame:
+        known = counts.where(f"kind = 1 and part % {_TURNS} = {turn}").select("part", "keys", "counts").mapInArrow(rest, schema)
+        dealt = asked.mapInArrow(lambda batches: _deal(batches, turn), schema)
+        together = known.unionByName(dealt).repartition("part").sortWithinPartitions("part", "asks")
+        return together.mapInArrow(_answer, "row long, gain double").groupBy("row").agg(F.sum("gain").alias("gain"))
+
+    found = reduce(DataFrame.unionByName, [_settled(gains(turn), "pair-gains") for turn in range(_TURNS)])
+    return found.groupBy("row").agg(F.sum("gain").alias("gain"))
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """The log10 probability of each text of ``docs`` in the model learned from all of ``training``.
 
@@ -159,7 +257,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     counted = training.select("text").mapInArrow(_count, "kind int, part int, keys binary, counts binary")
-    counts = stash(
+    counts = _settled(
         counted.repartition("kind", "part").mapInArrow(
             _merge, "kind int, part int, total long, levels array<long>, keys binary, counts binary"
         ),
@@ -170,7 +268,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     pair_levels = next((list(r)[2:] for r in sums if r["kind"] == 1), [0] * _LEVELS)
     kinds = sum(levels)
     least_word = _least(levels, _MOST_WORDS)
-    # A pair is never more frequent than its words, so pairs with a rare word are not looked up.
+    # A pair is never more frequent than its words, so the filter has no pair with a rare word.
     least_pair = max(_least(pair_levels, _MOST_PAIRS), least_word)
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,17 +321,38 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             rare = own == 0
             offsets = np.append(0, np.cumsum(rare))[at]
             unknown = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[rare].astype(np.int64)))
+            # What a pair's count is divided by; a rare word's part in it is not known yet.
+            divisor = np.maximum(before, 1) * np.where(rare, 1.0, own + 1)
+            weight = _PAIR_WEIGHT / (1 - _PAIR_WEIGHT) * 10**scale / divisor
+            left = np.zeros(len(tokens), bool)
+            left[both[level == 0]] = least_pair > 1
+            asked = np.empty(int(left.sum()), _ASKED)
+            previous = _before(tokens)
+            asked["pair"], asked["weight"] = _pairs(previous[left], tokens[left]), weight[left]
+            asked = binary_column(asked.view(np.uint8), _ASKED.itemsize * np.append(0, np.cumsum(left))[at])
+            partly = (rare | (before == 0)) & (least_word > 1)
+            fields = {
+                "pair": pa.array(_pairs(previous[partly], tokens[partly]).view(np.int64)),
+                "weight": pa.array(weight[partly]),
+                "before": pa.array(previous[partly].view(np.int64), mask=before[partly] > 0),
+                "word": pa.array(tokens[partly].view(np.int64), mask=~rare[partly]),
+            }
+            rare_pairs = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(partly))[at], pa.int32()), pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            )
             sums = [np.add.reduceat(x, at[:-1]) for x in ((~rare).astype(np.int64), alone, smoothed)]
             numbers = pa.array(np.arange(row, row + len(block)))
             row += len(block)
             yield pa.RecordBatch.from_arrays(
-                [numbers, block.column("doc_id"), pa.array(np.diff(at)), *map(pa.array, sums), unknown],
-                names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                [numbers, block.column("doc_id"), pa.array(np.diff(at)), *map(pa.array, sums), unknown, asked, rare_pairs],
+                names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "pairs", "rare_pairs"],
             )
 
     scored = stash(
         docs.select("doc_id", "text").mapInArrow(
-            score, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+            score,
+            "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, "
+            "pairs binary, rare_pairs array<struct<pair: long, weight: double, before: long, word: long>>",
         ),
         "text-scores",
     )
@@ -251,11 +370,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         .join(counted, "word").groupBy("row")
         .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more"))
     )
-    return scored.join(more, "row", "left").na.fill(0, ["more_known", "more"]).select(
+    scores = scored.join(more, "row", "left").withColumn("gain", F.lit(0.0))
+    if least_pair > 1:
+        scores = scores.drop("gain").join(_pair_gains(scored, counts, counted, least_pair), "row", "left")
+    return scores.na.fill(0, ["more_known", "more", "gain"]).select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.col("more_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.col("more")).alias("base_score"),
-        (F.col("score") + F.col("more") + F.col("more_known") * unseen_pair).alias("score"),
+        (F.col("score") + F.col("more") + F.col("more_known") * unseen_pair + F.col("gain")).alias("score"),
     )
