@@ -7,6 +7,7 @@ name an operator also uses.
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -258,3 +259,16 @@ def test_scores_do_not_depend_on_the_size_of_the_filter(docs, monkeypatch, most_
     monkeypatch.setattr(language_model, "_MOST_PAIRS", 5)
     monkeypatch.setattr(language_model, "_MOST_WORDS", most_words)
     assert np.allclose(scores(), whole, rtol=1e-6)
+
+
+def test_pieces_use_all_cores_of_a_task(monkeypatch):
+    with open(bpe.tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        content = f.read()
+    used, plain = [], piece_codec.encode
+    monkeypatch.setattr(piece_codec.TaskContext, "get", lambda: SimpleNamespace(cpus=lambda: 3))
+    monkeypatch.setattr(piece_codec, "encode", lambda *given: used.append(given[2]) or plain(*given))
+    # The step is taken from the call, to run it here on one batch.
+    frame = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda run, _: run))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["a stone in the river"]})
+    assert next(piece_codec.encode_texts(frame, content)(iter([batch])))["same_ids"].to_pylist() == [True]
+    assert used == [3]

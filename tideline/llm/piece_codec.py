@@ -8,7 +8,7 @@ that they imply, byte fallback, and the way back to text.
 If no piece has the marker after another character, no piece crosses a space, so each distinct word
 of a batch is encoded once. Texts with several spaces in a row, one at an end or a marker of their
 own are encoded whole. NULL counts as empty and has no ids. Columns other than ``doc_id`` and
-``text`` are ignored.
+``text`` are ignored. Batches are encoded and decoded with all cores of their task, unless told otherwise.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tideline.llm.text import binary_column, blocks
@@ -164,13 +165,18 @@ def encode(content: bytes, texts: pa.Array, threads: int = 1) -> tuple[np.ndarra
     return np.asarray(taken.flatten()), at[offsets] - at[0], *checks
 
 
-def encode_texts(docs: DataFrame, content: bytes, threads: int = 1) -> DataFrame:
+def task_threads() -> int:
+    """As many threads as the running task has cores (``spark.task.cpus``)."""
+    return TaskContext.get().cpus()
+
+
+def encode_texts(docs: DataFrame, content: bytes, threads: int | None = None) -> DataFrame:
     """For each document its ids (little-endian unsigned 32-bit integers), their number, ``same_ids``
     (the original library agrees) and ``same_text`` (decoding gives the text again)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=_BYTE_SIZE):
-            ids, at, same, back = encode(content, block.column("text"), threads)
+            ids, at, same, back = encode(content, block.column("text"), threads or task_threads())
             packed = binary_column(ids.astype("<u4").view(np.uint8), 4 * at)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(np.diff(at)), packed, pa.array(same), pa.array(back)],
@@ -180,11 +186,11 @@ def encode_texts(docs: DataFrame, content: bytes, threads: int = 1) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, same_ids boolean, same_text boolean")
 
 
-def decode_texts(encoded: DataFrame, content: bytes, threads: int = 1) -> DataFrame:
+def decode_texts(encoded: DataFrame, content: bytes, threads: int | None = None) -> DataFrame:
     """The text of each document from its ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _load(content, threads)[0]
+        tokenizer = _load(content, threads or task_threads())[0]
         for batch in batches:
             ids = [np.frombuffer(x or b"", "<u4").tolist() for x in batch.column("ids").to_pylist()]
             text = tokenizer.decode_batch(ids, skip_special_tokens=False)
