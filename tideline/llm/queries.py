@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import bpe, jaccard, language_model, nearest_vectors, packing, piece_codec, quality, repeated_bytes, repeated_passages, toxicity, wavelet
+from tideline.llm import (
+    bpe,
+    jaccard,
+    language_model,
+    lexical_search,
+    nearest_vectors,
+    packing,
+    piece_codec,
+    quality,
+    repeated_bytes,
+    repeated_passages,
+    token_counts,
+    toxicity,
+    vector_codes,
+    wavelet,
+)
 from tideline.sources.storage import fresh_folder, stash
 
 
@@ -88,3 +103,30 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.join(wavelet.shard_starts(spark, path), "shard").select(
         "doc_id", (F.col("shard_start") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def coded_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in eight bytes, what that loses, and the loss of all embeddings with its label."""
+    rows = read(spark, data_dir, "embeddings")
+    kept, books = vector_codes.fit_codebooks(rows)
+    coded = stash(vector_codes.encode_vectors(kept, books), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(books.text() if books else ""), 256).alias("codebooks_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def token_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether that is too many for 4096."""
+    with open(bpe.tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        counts = token_counts.count_tokens(read(spark, data_dir, "documents"), f.read())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)

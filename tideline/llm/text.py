@@ -70,14 +70,14 @@ class Words:
     """The words of a string column.
 
     ``start`` and ``end`` are byte positions in ``data``; the words of row ``i`` are those from
-    ``first[i]`` up to ``first[i + 1]``.
+    ``first[i]`` up to ``first[i + 1]``. ``apart`` tells for each byte whether it separates words.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, apart: np.ndarray = _SPACE):
         self.data, self.offsets = string_buffers(column)
         if lower:
             self.data = _LOWER[self.data]
-        inside = ~_SPACE[self.data]
+        inside = ~apart[self.data]
         edge = np.zeros(len(inside) + 1, bool)
         edge[1:-1] = inside[1:] != inside[:-1]
         edge[self.offsets] = True
