@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, LongType, StructType
 
+from tideline.sources.storage import stash
+
 _SPLITS = 4
 _ROUNDING = 2.0**-48  # far more than the error of a root or a difference of roots
 
@@ -158,7 +160,7 @@ def fit_codebooks(
     length = common["length"]
     if length % parts:
         raise ValueError(f"vectors of {length} components can't be cut into {parts} equal parts")
-    kept = rows.where(_usable(F.col("embedding"), length, scale))
+    kept = stash(rows.where(_usable(F.col("embedding"), length, scale)), "vectors")
     first = kept.select("vec_id", "embedding").orderBy(F.asc_nulls_last("vec_id"), "embedding").limit(entries).collect()
     if not first:
         return kept, None
