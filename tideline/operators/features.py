@@ -49,20 +49,25 @@ def pivot_tags(tag_rows: DataFrame) -> DataFrame:
 
 
 def latest_nodes(osm: DataFrame, keep: Column | None = None) -> DataFrame:
-    """Newest version of every node, restricted to rows matching ``keep``.
+    """Newest version of every node, restricted to rows matching ``keep``."""
+    return latest_entities(osm, "node", keep)
+
+
+def latest_entities(osm: DataFrame, kind: str, keep: Column | None = None) -> DataFrame:
+    """Newest version of every entity of a type, restricted to rows matching ``keep``.
 
     ``keep`` is applied before the wide rows are shuffled; the newest version is decided
     over every version of the kept ids, so an older tagged version never survives a
     newer untagged one.
     Exact repeats collapse to one row.
     """
-    nodes = osm.where(F.col("type") == "node")
-    rows = nodes if keep is None else nodes.where(keep)
-    versions = nodes.select("id", "version")
+    entities = osm.where(F.col("type") == kind)
+    rows = entities if keep is None else entities.where(keep)
+    versions = entities.select("id", "version")
     if keep is not None:
         # Only ids that ever carry a wanted key can survive, so the version aggregate
         # runs over their rows alone; the id set is broadcast when its runtime size
-        # allows, and the full node table is then never shuffled.
+        # allows, and the full table is then never shuffled.
         versions = versions.join(rows.select("id").distinct(), "id", "left_semi")
     newest = versions.groupBy("id").agg(F.max("version").alias("_newest"))
     return (

@@ -52,14 +52,10 @@ def report_invalid_rises(scenarios: DataFrame, path: str) -> int:
     return count
 
 
-def sweep_moves(study: Evacuation, rises: DataFrame, k: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Flooded places and moves for every rise in ``rises`` (one column ``rise_m``).
-
-    Returns ``(flooded, moves)``, both with a ``rise_m`` column.
-    """
-    located = study.located
+def flooded_per_rise(located: DataFrame, rises: DataFrame) -> DataFrame:
+    """The flooded places at every rise in ``rises`` (one column ``rise_m``)."""
     levels = F.broadcast(rises.select("rise_m").distinct())
-    flooded = located.join(levels, F.col("elevation") <= F.col("rise_m")).select(
+    return located.join(levels, F.col("elevation") <= F.col("rise_m")).select(
         "rise_m",
         "place_id",
         F.col("name").alias("place"),
@@ -67,6 +63,11 @@ def sweep_moves(study: Evacuation, rises: DataFrame, k: int = 1) -> tuple[DataFr
         "cell",
         "coarse_cell",
     )
+
+
+def sweep_moves(study: Evacuation, flooded: DataFrame, k: int = 1) -> DataFrame:
+    """The moves of places that flood at given rises: rise_m, place_id, dest_id, num_evacuees."""
+    located = study.located
     cities = located.where(F.col("category") == "city").select(
         F.col("place_id").alias("dest_id"),
         F.col("name").alias("destination"),
@@ -111,8 +112,7 @@ def sweep_moves(study: Evacuation, rises: DataFrame, k: int = 1) -> tuple[DataFr
             harbour, "place_id", "left"
         )
     )
-    moves = _split_per_rise(routed, study.harbour_share)
-    return flooded, moves
+    return _split_per_rise(routed, study.harbour_share)
 
 
 def _split_per_rise(routed: DataFrame, harbour_share: float) -> DataFrame:
@@ -135,7 +135,8 @@ def rise_sweep(study: Evacuation, scenarios: DataFrame, k: int = 1) -> DataFrame
     """Per valid scenario: flooded places and people, people moved, Waterworld's share,
     and the number of destinations. Invalid scenarios give no row."""
     valid = validate_rise_scenarios(scenarios).where(F.col("valid"))
-    flooded, moves = sweep_moves(study, valid, k)
+    flooded = flooded_per_rise(study.located, valid)
+    moves = sweep_moves(study, flooded, k)
     per_flood = flooded.groupBy("rise_m").agg(
         F.count(F.lit(1)).alias("flooded_places"),
         F.sum("num_evacuees").cast("bigint").alias("flooded_population"),

@@ -1,4 +1,4 @@
-"""Readers for the map snapshot, its change feed, the elevation raster and rise requests.
+"""Readers for the map snapshot, its change feed, the elevation raster, the water mask and rise requests.
 
 Each reader declares the columns it needs with their types, checks that the source has
 them and casts once at the scan, so later operators see one canonical schema whatever the
@@ -47,6 +47,15 @@ ELEVATION_SCHEMA = T.StructType(
     ]
 )
 
+SEA_SCHEMA = T.StructType(
+    [
+        T.StructField("tile", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("surface", T.StringType()),
+    ]
+)
+
 CHANGES_SCHEMA = T.StructType(
     [
         T.StructField("change_id", T.LongType()),
@@ -110,6 +119,11 @@ def read_elevation(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     return conform(_read(spark, path, fmt), ELEVATION_SCHEMA)
 
 
+def read_sea_mask(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Flattened water mask, one row per sample: ``tile, lat, lon, surface``."""
+    return conform(_read(spark, path, fmt), SEA_SCHEMA)
+
+
 def read_changes(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Change feed, one row per entity version written."""
     return conform(_read(spark, path, fmt), CHANGES_SCHEMA)
@@ -121,7 +135,7 @@ def read_scenarios(spark: SparkSession, path: str, fmt: str | None = None) -> Da
 
 
 class Catalog:
-    """The four inputs of a study, found as ``<root>/<name>.parquet`` or ``<root>/<name>.orc``."""
+    """The inputs of a study, found as ``<root>/<name>.parquet`` or ``<root>/<name>.orc``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -136,12 +150,19 @@ class Catalog:
         place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return place.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(place)
 
+    def stored(self, name: str) -> DataFrame:
+        """A table with its columns and types as stored."""
+        return _read(self.spark, self.path(name), None)
+
     def osm(self, full: bool = False) -> DataFrame:
         return read_osm(self.spark, self.path("osm_entities"), full=full)
 
     def elevation(self) -> DataFrame:
         return read_elevation(self.spark, self.path("elevation_samples"))
 
+    def sea_mask(self) -> DataFrame:
+        return read_sea_mask(self.spark, self.path("sea_mask"))
+
     def changes(self) -> DataFrame:
         return read_changes(self.spark, self.path("osm_changes"))
 
