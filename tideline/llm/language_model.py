@@ -62,7 +62,7 @@ def _before(tokens: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of a block's words and pairs, packed by the first bits of their hashes."""
     parts = np.arange((1 << _PART_BITS) + 1, dtype=np.uint64)
-    for block in blocks(batches, size=6 << 20):
+    for block in blocks(batches, size=4 << 20):
         tokens = _tokens(block.column("text"))[0]
         for kind, keys in enumerate((tokens, _pairs(_before(tokens), tokens))):
             keys, counts = np.unique(keys, return_counts=True)
@@ -303,7 +303,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         filled, keys, values = model.value
         pairs = LogFrequencyFilter(filled)
         row = TaskContext.get().partitionId() << 40
-        for block in blocks(batches):
+        for block in blocks(batches, size=1 << 20):
             tokens, at = _tokens(block.column("text"))
             distinct, code = np.unique(tokens, return_inverse=True)
             place = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
@@ -356,6 +356,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         ),
         "text-scores",
     )
+    model.destroy()
 
     def rare_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 
 from tideline.llm.repeated_hashes import repeated_hashes
 from tideline.llm.text import OTHER_BASE, Words, binary_column, blocks, mix, ragged, span_hashes, string_buffers
+from tideline.sources.storage import stash
 
 _LOW = np.uint64(0xFFFFFFFF)
 _PLACE = 1 << 40
+#: Documents with spans are marked in 2 ** 26 bits (8 MB), which Spark builds in segments of 2 ** 15.
+_DOC_SLOTS, _SEGMENT_BITS = 26, 15
 
 
 class ByteUnits:
     """Every byte of a text is a unit."""
 
-    text_at_once = 4 << 20
+    text_at_once = 2 << 20
 
     def __init__(self, column: pa.Array):
         self.values, self.first = string_buffers(column)
@@ -214,6 +217,25 @@ def repeated_spans(occurrences: DataFrame, places: DataFrame, same_document: boo
     return found.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
+def join_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """``docs`` with each document's ``spans`` as column ``name``; only documents that may have some are moved.
+
+    Which ones these are is written into a bit array of fixed size, which is broadcast. Documents that
+    share a bit with one that has spans are moved for nothing.
+    """
+    spans = stash(spans.withColumnRenamed("spans", name), "spans")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _DOC_SLOTS))
+    segment, bit = F.shiftright(slot, _SEGMENT_BITS), slot.bitwiseAND((1 << _SEGMENT_BITS) - 1)
+    marks, number = f"{name}_marks", f"{name}_segment"  # longer than any column's name, so equal to none
+    marked = spans.groupBy(segment.alias(number)).agg(F.bitmap_construct_agg(bit).alias(marks))
+    byte = F.conv(F.hex(F.substring(F.col(marks), (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    has = F.coalesce(F.call_function("shiftright", byte, bit.bitwiseAND(7).cast("int")).bitwiseAND(1) == 1, F.lit(False))
+    found = docs.join(F.broadcast(marked), segment == F.col(number), "left")
+    moved = found.where(has).select(*docs.columns).join(spans, "doc_id", "left").select(*docs.columns, name)
+    kind = spans.schema[name].dataType
+    return moved.unionByName(found.where(~has).select(*docs.columns, F.lit(None).cast(kind).alias(name)))
+
+
 def covered_units(spans: pa.ListArray, first: np.ndarray) -> np.ndarray:
     """Which units of a block lie in the spans of their rows; ``first`` has each row's first unit."""
     spans = spans.fill_null([]) if spans.null_count else spans

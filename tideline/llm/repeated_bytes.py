@@ -129,7 +129,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, seed: int = 32) ->
     strings, occurrences = minimisers.packed_strings(docs, minimisers.ByteUnits, length, seed)
     places = minimisers.first_places(strings, _earliest(length))
     spans = minimisers.repeated_spans(occurrences, places, same_document=True)
-    return (
-        docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans")
-        .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    )
+    found = minimisers.join_spans(docs.select("doc_id", "text"), spans, "spans")
+    return found.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -74,5 +74,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, seed: int = 5) -
     spans = minimisers.repeated_spans(occurrences, places, same_document=False)
     own = "_".join(["spans", *docs.columns])  # longer than any column's name, so equal to none
     schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("n_removed", LongType())
-    found = docs.join(spans.withColumnRenamed("spans", own), "doc_id", "left").select(*docs.columns, own)
-    return found.mapInArrow(_remove(schema.names, own), schema)
+    return minimisers.join_spans(docs, spans, own).mapInArrow(_remove(schema.names, own), schema)
