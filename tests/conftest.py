@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("osm_entities", "elevation_samples", "osm_changes", "rise_scenarios")
+TABLES = ("osm_entities", "elevation_samples", "osm_changes", "rise_scenarios", "sea_mask")
 
 
 def data_root() -> str:

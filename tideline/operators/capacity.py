@@ -1,12 +1,12 @@
 """Evacuation to cities with limited room.
 
-Pairs of a place and a city are served nearest first, then by lower place and city id. Served one by one,
-that would be a sequential loop over all pairs. Instead all places propose at once, each to the nearest
-city that would still take someone from there; a city keeps the nearest people up to its capacity and
-turns the others away, also those it took in an earlier round; these propose again. A city only ever
-gets pickier, so nobody needs to ask twice, and when nobody is turned away the result is that of the
-loop (deferred acceptance: Gale and Shapley, 1962). Each round is one search for nearest cities; pairs
-are never listed.
+Pairs of a place and a city are served nearest first, then by lower place and city id. One by one, that
+would be a loop over all pairs. Here it runs in rounds that give the same result:
+
+* Pairs are made by bands of distance, and only between people who still wait and cities that still have
+  room. After a band, one or the other has run out in most neighbourhoods, so wider bands stay small.
+* In a round a city serves the places nearest to it, as far as each of them has no nearer open city left.
+  No pair that comes earlier in the order can touch those, so they are final.
 """
 
 from __future__ import annotations
@@ -16,55 +16,61 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.operators.nearest import UNLIMITED, nearest_search, target_cells
+from tideline.operators.nearest import pairs_within
 from tideline.sources.storage import stash
 
+#: Farthest steps of each band; the last covers the globe.
+BANDS = (16, 64, 256, 1024, 1 << 16)
+
 
-def _proposals(waiting: DataFrame, places: DataFrame, cities: DataFrame) -> DataFrame:
-    """The nearest city that would take people of each waiting place: place_id, dest_id, steps, people."""
-    queries = places.join(waiting.select("place_id"), "place_id", "left_semi").withColumn("reach", F.lit(UNLIMITED))
-    targets = target_cells(cities, "dest_id", ("last_steps", "last_place"))
-    nearer = (F.col("steps") < F.col("last_steps")) | (
-        (F.col("steps") == F.col("last_steps")) & (F.col("place_id") < F.col("last_place"))
+def _round(pairs: DataFrame) -> DataFrame:
+    """One round over open pairs (place_id, dest_id, steps, people, room): who is ``taken``, and the people
+    and room left after it."""
+    by_place, by_city = Window.partitionBy("place_id"), Window.partitionBy("dest_id")
+    choice, turn = F.struct("steps", "dest_id"), F.struct("steps", "place_id")
+    chosen = pairs.withColumn("first", choice == F.min(choice).over(by_place))
+    stop = F.min(F.when(~F.col("first"), turn)).over(by_city)
+    served = chosen.withColumn("asks", F.when(F.col("first") & (stop.isNull() | (turn < stop)), F.col("people")).otherwise(0.0))
+    up_to_here = F.sum("asks").over(by_city.orderBy("steps", "place_id").rowsBetween(Window.unboundedPreceding, 0))
+    taken = F.greatest(F.lit(0.0), F.least(F.col("asks"), F.col("room") - up_to_here + F.col("asks")))
+    served = served.withColumn("taken", taken)
+    return served.select(
+        "place_id",
+        "dest_id",
+        "steps",
+        "taken",
+        (F.col("people") - F.sum("taken").over(by_place)).alias("people"),
+        (F.col("room") - F.sum("taken").over(by_city)).alias("room"),
     )
-    found = nearest_search(queries, targets, ["place_id"], eligible=F.col("last_steps").isNull() | nearer)
-    return found.join(waiting, "place_id").select("place_id", F.col("tid").alias("dest_id"), "steps", "people")
+
+
+def _left(rows: DataFrame, key: str, amount: str, moves: DataFrame) -> DataFrame:
+    """``rows`` with what ``moves`` took off ``amount``; those with nothing left go."""
+    gone = moves.groupBy(key).agg(F.sum("taken").alias("_gone"))
+    return rows.join(gone, key, "left").withColumn(amount, F.col(amount) - F.coalesce("_gone", F.lit(0.0))).drop("_gone").where(F.col(amount) > 0)
 
 
 def share_out(places: DataFrame, cities: DataFrame) -> DataFrame:
     """Who goes where: place_id, dest_id, people; people without room have no ``dest_id``.
 
-    ``places`` has ``place_id, people, cell, coarse_cell``, ``cities`` ``dest_id, capacity, cell, coarse_cell``.
+    ``places`` has ``place_id, people, cell``, ``cities`` ``dest_id, room, cell``.
     """
-    waiting = stash(places.where(F.col("people") > 0).select("place_id", "people"), "waiting")
-    places = stash(places.select("place_id", "cell", "coarse_cell"), "places")
-    limits = stash(cities.where(F.col("capacity") > 0), "cities")
-    none = F.lit(None).cast("bigint")
-    open_cities = limits.withColumns({"last_steps": none.cast("int"), "last_place": none})
-    held, homeless = None, []
-    while not waiting.isEmpty():
-        asked = stash(_proposals(waiting, places, open_cities), "proposals")
-        homeless.append(waiting.join(asked, "place_id", "left_anti").select("place_id", none.alias("dest_id"), "people"))
-        offers = asked if held is None else held.unionByName(asked)
-        offers = offers.groupBy("place_id", "dest_id", "steps").agg(F.sum("people").alias("people"))
-        order = Window.partitionBy("dest_id").orderBy("steps", "place_id")
-        before = F.coalesce(F.sum("people").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-        room = F.greatest(F.lit(0.0), F.least(F.col("people"), F.col("capacity") - before))
-        served = stash(
-            offers.join(limits.select("dest_id", "capacity"), "dest_id").withColumn("taken", room), "served"
-        )
-        held = served.where("taken > 0").select("place_id", "dest_id", "steps", F.col("taken").alias("people"))
-        full = (
-            served.where("taken > 0")
-            .groupBy("dest_id", "capacity")
-            .agg(F.sum("taken").alias("taken"), F.max(F.struct("steps", "place_id")).alias("_last"))
-            .where("taken >= capacity")
-            .select("dest_id", F.col("_last.steps").alias("last_steps"), F.col("_last.place_id").alias("last_place"))
-        )
-        open_cities = stash(limits.join(full, "dest_id", "left"), "open-cities")
-        turned_away = served.where("taken < people").groupBy("place_id").agg(F.sum(F.col("people") - F.col("taken")).alias("people"))
-        waiting = stash(turned_away, "waiting")
-    parts = [*homeless, *([] if held is None else [held.select("place_id", "dest_id", "people")])]
-    if not parts:
-        return waiting.select("place_id", none.alias("dest_id"), "people")
-    return reduce(DataFrame.unionByName, parts).groupBy("place_id", "dest_id").agg(F.sum("people").alias("people"))
+    waiting = stash(places.where(F.col("people") > 0), "waiting")
+    cities = stash(cities.where(F.col("room") > 0), "cities")
+    moves, nearer = [], -1
+    for farthest in BANDS:
+        if waiting.isEmpty() or cities.isEmpty():
+            break
+        pairs = stash(pairs_within(waiting, cities, nearer, farthest), "pairs")
+        before = len(moves)
+        while not pairs.isEmpty():
+            after = stash(_round(pairs), "round")
+            moves.append(after.where("taken > 0").select("place_id", "dest_id", "taken"))
+            pairs = after.where("people > 0 and room > 0").drop("taken")
+        if len(moves) > before:
+            served = reduce(DataFrame.unionByName, moves[before:])
+            waiting = stash(_left(waiting, "place_id", "people", served), "waiting")
+            cities = stash(_left(cities, "dest_id", "room", served), "cities")
+        nearer = farthest
+    homeless = waiting.select("place_id", F.lit(None).cast("bigint").alias("dest_id"), F.col("people").alias("taken"))
+    return reduce(DataFrame.unionByName, [homeless, *moves]).withColumnRenamed("taken", "people")

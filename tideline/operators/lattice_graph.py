@@ -88,7 +88,7 @@ def _hand_on(edges: pa.Table) -> pa.Table:
     kept = []
     for x, y, i in _merges(a, b, len(nodes)):
         if shown[x] >= 0 and shown[y] >= 0:
-            kept.append((shown[x], shown[y], height[i]))
+            kept.append((*sorted((shown[x], shown[y])), height[i]))  # the source comes first
         shown[x] = max(shown[x], shown[y])
     a, b, height = np.array(kept, np.int64).reshape(-1, 3).T
     return pa.table({"a": nodes[a], "b": nodes[b], "height": height.astype(np.int32)})

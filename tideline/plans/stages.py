@@ -59,14 +59,14 @@ def capacity_limited_evacuation(study: Evacuation, capacity_share: float = 0.25)
     """
     if not capacity_share >= 0:
         raise ValueError(f"capacity_share must not be negative, got {capacity_share}")
-    leaving = study.flooded.where("num_evacuees > 0").select("place_id", "num_evacuees", "cell", "coarse_cell")
+    leaving = study.flooded.where("num_evacuees > 0").select("place_id", "num_evacuees", "cell")
     by_sea = F.when(F.col("route") == "harbour", F.lit(study.harbour_share)).otherwise(F.lit(0.0))
     shares = study.routed.select("place_id", by_sea.alias("by_sea"))
     leaving = stash(leaving.join(shares, "place_id", "left").fillna(0.0, ["by_sea"]), "leaving")
     people = F.col("num_evacuees") * (1 - F.col("by_sea"))
     capacity = F.floor(parse_safe_population(F.col("safe_population")) * capacity_share).cast("double")
-    cities = study.safe.select("dest_id", capacity.alias("capacity"), "cell", "coarse_cell")
-    moves = share_out(leaving.select("place_id", people.alias("people"), "cell", "coarse_cell"), cities)
+    cities = study.safe.select("dest_id", capacity.alias("room"), "cell")
+    moves = share_out(leaving.select("place_id", people.alias("people"), "cell"), cities)
     at_sea = leaving.where("by_sea > 0").select(
         "place_id", F.lit(WATERWORLD_ID).cast("bigint").alias("dest_id"), (F.col("num_evacuees") * F.col("by_sea")).alias("people")
     )
