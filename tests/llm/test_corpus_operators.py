@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tideline.llm import (
     bpe,
@@ -41,7 +42,7 @@ def texts():
     pool = ["river", "Stone", "über", "the", "a", "窓", "moss", "lamp", "of", "field", "x!", "7"]
     make = lambda n: " ".join(rng.choice(pool) + rng.choice(["", "", "s", "\n", "er"]) for _ in range(n))
     shared = make(40)
-    out = [None, "", " \n\t ", "one", make(3000), "a b " * 90, shared]
+    out = [None, "", " \n\t ", "one", make(3000), "a b " * 90, shared, "end<|endoftext|> of <|endoftext|>text"]
     for _ in range(25):
         body = make(rng.randint(3, 120))
         out += [body, body[: len(body) // 2] + " " + shared + " " + make(5), body + " end"]
@@ -64,7 +65,7 @@ def tokenizer():
 
 
 def expected_ids(tokenizer, text, end):
-    return [*bpe._load(tokenizer)[0].encode(text or "", add_special_tokens=False).ids, end]
+    return [*Tokenizer.from_str(tokenizer).encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_packing_keeps_every_token(docs, empty, texts, tokenizer):
@@ -186,6 +187,12 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.nearest_vectors(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_nearest_vectors_of_repeated_rows(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.0, 1.0])], "vec_id long, embedding array<float>")
+    found = nearest_vectors.nearest_vectors(rows, rows.where("vec_id = 0"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 0.5), (0, 2, 2, 0.0)]
+
+
 def test_toxicity_finds_stems_it_learned(spark, empty):
     # Insults and texts are made up for the test.
     rng = random.Random(1)

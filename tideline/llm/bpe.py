@@ -3,12 +3,14 @@
 Such a tokenizer splits a text into words before it merges, and a word takes the one space
 before it along. So the ids of a text are the ids of its space-separated pieces in a row. Each
 distinct piece of a batch is encoded once, which is several times faster than encoding every
-text. Texts in which a space meets other white space or the end are encoded whole.
+text. Texts in which a space meets other white space or the end are encoded whole, and so are those that
+hold the string of a special token, which becomes that token.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -28,16 +30,16 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 @lru_cache(maxsize=2)
 def _load(content: str):
-    """The tokenizer, and for each id whether its token begins with a space."""
+    """The tokenizer, for each id whether its token begins with a space, and which texts to encode whole."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
     vocabulary = tokenizer.get_vocab()
     spaced = np.zeros(max(vocabulary.values()) + 1, bool)
     spaced[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-    return tokenizer, spaced
+    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    return tokenizer, spaced, "|".join([_MEETS_SPACE, *added])
 
 
 def read_tokenizer(path: str) -> str:
@@ -68,12 +70,11 @@ def _encode_pieces(tokenizer, spaced: np.ndarray, pieces: list[str]) -> pa.ListA
 def encode(content: str, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts`` in a row and the offsets of each text's ids.
 
-    NULL counts as empty. Strings of special tokens are ordinary text. ``end_id`` is added after
-    the ids of each text.
+    NULL counts as empty. ``end_id`` is added after the ids of each text.
     """
-    tokenizer, spaced = _load(content)
+    tokenizer, spaced, alone = _load(content)
     texts = texts.fill_null("")
-    whole = pc.match_substring_regex(texts, _MEETS_SPACE)
+    whole = pc.match_substring_regex(texts, alone)
     split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     offsets = np.asarray(split.offsets).astype(np.int64)
     first = offsets[:-1] - offsets[0]

@@ -149,6 +149,21 @@ def packed_strings(docs: DataFrame, form: type, window: int, seed: int) -> tuple
 Compare = Callable[[np.ndarray, pa.Array, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
 
 
+def merged_spans(start: np.ndarray, end: np.ndarray, *groups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Overlapping spans of one group joined to one: start, end, groups."""
+    order = np.lexsort((start, *groups[::-1]))
+    start, end, *groups = (x[order] for x in (start, end, *groups))
+    if not len(start):
+        return start, end, *groups
+    other = np.append(True, np.any([g[1:] != g[:-1] for g in groups], axis=0))
+    # Each group is moved beyond the one before, so that one running maximum serves all.
+    beyond = (np.cumsum(other) - 1) * (int(end.max()) + 1)
+    reach = np.maximum.accumulate(end + beyond)
+    opens = np.flatnonzero(other | np.append(True, (start + beyond)[1:] > reach[:-1]))
+    last = np.append(opens[1:], len(start)) - 1
+    return start[opens], (reach - beyond)[last], *(g[opens] for g in groups)
+
+
 def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
     """For every distinct string, the spans in it that repeat and where each occurs first."""
     place = F.col("doc_id").cast("decimal(38,0)") * F.lit(_PLACE) + F.col("start")
@@ -176,7 +191,12 @@ def first_places(strings: DataFrame, compare: Compare) -> DataFrame:
             other = np.append(True, bucket[1:] != bucket[:-1])
             alone = other & np.append(other[1:], True)
             whole, rest = np.flatnonzero(value["times"] > 1), np.flatnonzero(~alone)
-            found = compare(bucket[rest], column["string"].take(pa.array(rest)), value["first_doc"][rest], value["first_start"][rest])
+            row, offset, length, doc, first = compare(
+                bucket[rest], column["string"].take(pa.array(rest)), value["first_doc"][rest], value["first_start"][rest]
+            )
+            # Spans of a string that first occur in one place, side by side, repeat together.
+            offset, end, row, doc, string_start = merged_spans(offset, offset + length, row, doc, first - offset)
+            found = row, offset, end - offset, doc, string_start + offset
             which = np.concatenate([whole, rest[found[0]]])
             spans = [np.zeros(len(whole), np.int64), value["length"][whole], value["first_doc"][whole], value["first_start"][whole]]
             columns = [bucket[which], value["name"][which], *(np.concatenate([a, b]) for a, b in zip(spans, found[1:], strict=True))]
@@ -214,7 +234,19 @@ def repeated_spans(occurrences: DataFrame, places: DataFrame, same_document: boo
         earlier = earlier | ((F.col("first_doc") == F.col("doc_id")) & (F.col("first_start") < start))
     found = occurrences.join(places, ["bucket", "name"]).where(earlier)
     span = F.struct(start.alias("start"), (start + F.col("length")).alias("end"))
-    return found.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    spans = found.select("doc_id", span.alias("span")).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("spans")
+            offsets, flat = np.asarray(column.offsets).astype(np.int64), column.flatten()
+            row = np.repeat(np.arange(len(column)), np.diff(offsets))
+            begin, end, row = merged_spans(*(np.asarray(flat.field(n)).astype(np.int64) for n in ("start", "end")), row)
+            joined = pa.StructArray.from_arrays([pa.array(begin), pa.array(end)], ["start", "end"])
+            at = np.searchsorted(row, np.arange(len(column) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(at), joined)], names=["doc_id", "spans"])
+
+    return spans.mapInArrow(merge, "doc_id long, spans array<struct<start: long, end: long>>")
 
 
 def join_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:

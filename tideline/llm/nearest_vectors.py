@@ -10,7 +10,8 @@ the largest length. The radius is learned with the rotations; where it finds too
 
 Vectors that are NULL, zero, of another length than most, or hold a NULL or a number that is not
 finite take no part, nor do rows without a ``vec_id``. Of equal vectors only as many stay in the index as a result can hold, those
-with the smallest ids, which outrank the others. An empty table gives no rows.
+with the smallest ids, which outrank the others. Repeated rows count once; different vectors with one
+``vec_id`` are neighbours of their own, and as a query the smallest of them counts. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 _INDEXED = 1 << 15
 _ASKED = 1 << 9
+#: So many tasks share the queries to one part of the index.
+_COPIES = 4
 _BITS = 8
 _NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
 
@@ -128,21 +131,27 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, top: int = 20, sample:
     model = rows.sparkSession.sparkContext.broadcast(fit_codes(np.array(chosen, np.float64), longest, top))
 
     equal = Window.partitionBy("embedding").orderBy("vec_id")
-    rows = rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= top + 1).drop("copy")
-    index, _ = _blocks(rows, _INDEXED)
-    asked, number = _blocks(queries, _ASKED)
+    repeated = F.lag("vec_id").over(equal).eqNullSafe(F.col("vec_id"))
+    rows = rows.select("*", F.dense_rank().over(equal).alias("copy"), repeated.alias("repeated"))
+    index, parts = _blocks(rows.where((F.col("copy") <= top + 1) & ~F.col("repeated")), _INDEXED)
+    asked, _ = _blocks(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), _ASKED)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, width = model.value, 4 * usual["n"]
+        """Each part of the index comes before the queries to it."""
+        codes, width, part = model.value, usual["n"], None
         for batch in batches:
             for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[c], "<i8") for c in ("ids", "query_ids"))
-                vectors, wanted = (
-                    np.frombuffer(row[c], "<f4").reshape(-1, width // 4).astype(np.float64) for c in ("vectors", "queries")
-                )
-                tables, out = MultiIndex(codes.codes(vectors, True)), []
-                for query, vector, code in zip(query_ids, wanted, codes.codes(wanted, False), strict=True):
-                    radius, enough = codes.radius, min(top, len(ids) - int((ids == query).any()))
+                some_ids = np.frombuffer(row["ids"], "<i8")
+                some = np.frombuffer(row["vectors"], "<f4").reshape(-1, width).astype(np.float64)
+                if not row["asks"]:
+                    part, ids, vectors = row["part"], some_ids, some
+                    tables = MultiIndex(codes.codes(vectors, True))
+                    continue
+                if row["part"] != part:
+                    continue  # no vector fell into this part
+                out = []
+                for query, vector, code in zip(some_ids, some, codes.codes(some, False), strict=True):
+                    radius, enough = codes.radius, min(top, int((ids != query).sum()))
                     while True:
                         near = tables.within(code, radius)
                         near = near[ids[near] != query]
@@ -156,8 +165,12 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, top: int = 20, sample:
                     [pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], names=["query_id", "vec_id", "score"]
                 )
 
-    asked = asked.select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    each = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
-    found = each.join(asked, "block").repartition(F.xxhash64("ids", "block")).mapInArrow(search, result)
+    # Queries go to the index: they are fewer, and each part is built only once for a copy.
+    copy = F.explode(F.sequence(F.lit(0), F.lit(_COPIES - 1)))
+    stored = index.select(F.col("block").alias("part"), copy.alias("copy"), F.lit(0).alias("asks"), "ids", "vectors")
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    asking = asked.select(every.alias("part"), (F.col("block") % _COPIES).alias("copy"), F.lit(1).alias("asks"), "ids", "vectors")
+    met = stored.unionByName(asking).repartition(parts * _COPIES, "part", "copy").sortWithinPartitions("part", "copy", "asks")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
+    found = met.mapInArrow(search, result).withColumn("rank", F.row_number().over(best))
+    return found.where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
