@@ -62,7 +62,7 @@ def _before(tokens: np.ndarray) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of a block's words and pairs, packed by the first bits of their hashes."""
     parts = np.arange((1 << _PART_BITS) + 1, dtype=np.uint64)
-    for block in blocks(batches, size=4 << 20):
+    for block in blocks(batches, size=3 << 20):
         tokens = _tokens(block.column("text"))[0]
         for kind, keys in enumerate((tokens, _pairs(_before(tokens), tokens))):
             keys, counts = np.unique(keys, return_counts=True)

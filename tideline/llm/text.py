@@ -20,6 +20,7 @@ _LOWER[65:91] += 32
 
 #: Odd multipliers of the polynomial hashes.
 BASE, OTHER_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+_SPANS_AT_ONCE = 1 << 16
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -45,12 +46,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BASE) -> np.ndarray:
     """Hash of ``values[s:e]`` for every pair of ``start`` and ``end``; equal spans hash alike.
 
-    Another odd ``base`` gives hashes that are independent of these.
+    Another odd ``base`` gives hashes that are independent of these. Spans should come in ascending order:
+    a number of them are hashed at once, together with only the values that they reach over.
     """
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers(base, len(values)), out=total[1:])
-    inverse = powers(pow(base, -1, 1 << 64), len(values) + 1)
-    return mix((total[end] - total[start]) * inverse[start])
+    out = np.empty(len(start), np.uint64)
+    for at in range(0, len(start), _SPANS_AT_ONCE):
+        some = slice(at, at + _SPANS_AT_ONCE)
+        first = int(start[some].min())
+        low, high = start[some] - first, end[some] - first
+        part = values[first : first + int(high.max())]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers(base, len(part)), out=total[1:])
+        inverse = powers(pow(base, -1, 1 << 64), len(part) + 1)
+        out[some] = mix((total[high] - total[low]) * inverse[low])
+    return out
 
 
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
