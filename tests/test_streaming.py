@@ -1,5 +1,6 @@
 """Streams stopped and restarted mid-way end in the batch result, losing and repeating nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators import elevation as elev
+from tideline.operators import sessions
 from tideline.operators.changes import dedupe_changes
 from tideline.sources.tables import Catalog
-from tideline.streaming import jobs
+from tideline.streaming import edits, jobs
 
 from conftest import study_dir
 
@@ -93,3 +95,38 @@ def test_flooded_places_emitted_once(spark, scratch):
     got = jobs.read_flooded_places(spark, places, sink)
     want = Q.flooded_places(spark, folder, 30)
     assert rows(got, ["place_id"]) == rows(want, ["place_id"])
+
+
+def test_a_late_edit_joins_two_sessions(spark, scratch):
+    """Minutes of one editor's edits, made up here; the stream stops before the late one comes."""
+    schema = "uid long, ts timestamp, type string, id long, version long, place boolean"
+    at = lambda minute, n: (7, dt.datetime(2026, 12, 1) + dt.timedelta(minutes=minute), "node", n, 1, n % 2 == 0)
+    known = spark.createDataFrame([at(0, 1), at(60, 2), (8, at(0, 1)[1], "way", 1, 1, False)], schema)
+    feed = spark.read.parquet(os.path.join(study_dir("sf0.001"), "osm_changes.parquet")).limit(1).collect()[0].asDict()
+    src, sink, ckpt = (os.path.join(scratch, n) for n in ("edit-src", "edit-sink", "edit-ckpt"))
+    full = spark.read.parquet(os.path.join(study_dir("sf0.001"), "osm_changes.parquet")).schema
+
+    def arrive(*rows):
+        made = [feed | dict(zip(["uid", "ts", "type", "id", "version"], r)) | {"tags": {"place": "town"}} for r in rows]
+        spark.createDataFrame([[m[n] for n in full.names] for m in made], full).coalesce(1).write.mode("append").parquet(src)
+        jobs._run(edits.start_edits(spark, src, sink, ckpt))
+        found = edits.read_edit_sessions(spark, known, sink).where("uid = 7").orderBy("first_edit").collect()
+        return [(r.first_edit, r.last_edit, r.edits, r.places) for r in found]
+
+    minute = lambda m: at(m, 0)[1]
+    assert arrive(at(181, 3), at(181, 3)) == [(minute(0), minute(60), 2, 1), (minute(181), minute(181), 1, 1)]
+    assert arrive(at(121, 4)) == [(minute(0), minute(60), 2, 1), (minute(121), minute(181), 2, 2)]
+    assert arrive(at(90, 5), at(60, 2)) == [(minute(0), minute(181), 5, 4)]
+
+
+def test_sessions_do_not_depend_on_batches(spark, scratch):
+    folder = study_dir("odd")
+    source = os.path.join(folder, "osm_changes.parquet")
+    known = sessions.edits(Catalog(spark, folder).osm(full=True))
+    src, sink, ckpt = (os.path.join(scratch, n) for n in ("all-edit-src", "all-edit-sink", "all-edit-ckpt"))
+    for write in split_into(source, src, 2, 3):
+        write()
+        jobs._run(edits.start_edits(spark, src, sink, ckpt))
+    every = known.unionByName(sessions.edits(Catalog(spark, folder).changes())).distinct()
+    columns = ["uid", "first_edit", "last_edit", "edits", "places"]
+    assert rows(edits.read_edit_sessions(spark, known, sink), columns) == rows(sessions.edit_sessions(every), columns)

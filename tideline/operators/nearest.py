@@ -46,6 +46,8 @@ from tideline.sources.storage import stash
 UNLIMITED = 1 << 20
 # Block sides of the search levels in fine steps; the last covers the whole globe.
 LEVELS = (64, 512, 4096, 1 << 16)
+# The pairs of one coarse cell are listed by so many tasks.
+PARTS = 16
 
 
 def target_cells(targets: DataFrame, id_col: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -209,10 +211,21 @@ def ring_reach(
     return hits.groupBy(*keys, "coarse_cell").agg(F.min("steps").alias("ring_steps"))
 
 
+def salted(places: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``part`` to join on besides their key, which spreads one key's pairs over tasks.
+
+    Each place has one part, each target (there are far fewer) all of them.
+    """
+    every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    part = F.pmod(F.xxhash64("place_id"), F.lit(PARTS)).cast("int")
+    return places.withColumn("part", part), targets.select("*", every)
+
+
 def ring_pairs(flooded: DataFrame, targets: DataFrame, id_col: str, k: int = 1) -> DataFrame:
     """Every ``(place_id, target)`` whose target coarse cell lies in the place's ring.
 
-    Places with no such target keep one row with a NULL target (a left outer join).
+    Places with no such target keep one row with a NULL target. Those are known from the coarse cells
+    alone, so the list of pairs isn't moved again to find them.
     """
     ring = explode_disk(
         flooded.select("place_id", "cell", "coarse_cell"), "coarse_cell", k, COARSE_RES
@@ -220,10 +233,12 @@ def ring_pairs(flooded: DataFrame, targets: DataFrame, id_col: str, k: int = 1)
     tgt = targets.select(
         F.col(id_col), F.col("cell").alias("t_cell"), F.col("coarse_cell").alias("ring_cell")
     )
-    pairs = ring.join(tgt, "ring_cell").select("place_id", "cell", id_col, "t_cell")
-    return flooded.select("place_id", "cell").join(
-        pairs.drop("cell"), "place_id", "left"
-    )
+    ring, tgt = salted(ring, tgt)
+    pairs = ring.join(tgt, ["ring_cell", "part"]).select("place_id", "cell", id_col, "t_cell")
+    occupied = targets.select(F.col("coarse_cell").alias("t_coarse")).where("t_coarse is not null").distinct()
+    reached = ring_reach(flooded, occupied, k).select("coarse_cell")
+    alone = flooded.join(reached, "coarse_cell", "left_anti").select("place_id", "cell")
+    return pairs.unionByName(alone, allowMissingColumns=True)
 
 
 def fallback_pairs(unmatched: DataFrame, safe: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ from tideline.operators.nearest import (
     target_cells,
 )
 from tideline.sources import sinks
+from tideline.sources.exports import new_export
 from tideline.sources.storage import fresh_folder, stash
 
 log = logging.getLogger(__name__)
@@ -364,10 +365,11 @@ class Evacuation:
 
         The moves are written once as Parquet and everything else is derived from that
         table, so the three outputs agree and a lost executor never re-decides a move.
+        Each run writes to a new folder in ``out_dir``; ``newest_export`` finds the last complete one.
         """
-        out_dir = out_dir or fresh_folder(self.spark, "evacuation")
+        out_dir = new_export(out_dir or fresh_folder(self.spark, "evacuation"))
         moves_path = os.path.join(out_dir, "moves")
-        self.moves.write.mode("overwrite").parquet(moves_path)
+        self.moves.write.parquet(moves_path)
         moves = self.spark.read.parquet(moves_path)
         relocation = sinks.write_relocation(moves, os.path.join(out_dir, "relocation"))
         if self.literal:
@@ -377,7 +379,7 @@ class Evacuation:
         population = sinks.write_population(
             evac.population_change(destinations), os.path.join(out_dir, "population")
         )
-        unassigned = fresh_folder(self.spark, "unassigned")
+        unassigned = os.path.join(out_dir, "unassigned")
         self.unassigned.write.parquet(unassigned)
         total = evac.total_evacuees(moves).first()["total"]
         log.info("rise %s m: %s evacuees in total", self.rise, total)

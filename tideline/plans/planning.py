@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tideline.functions.parsing import check_rise, parse_population
 from tideline.operators import elevation as elev
-from tideline.operators import flood, history, map_tiles, sea, sessions, ways
+from tideline.operators import features as feat
+from tideline.operators import duplicates, history, map_tiles, sea, sessions, ways
 from tideline.operators.lattice_graph import islands
 from tideline.plans import stages
 from tideline.plans.evacuation import Evacuation
@@ -103,6 +104,11 @@ def scenario_map_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_places(spark: SparkSession, data_dir: str, max_steps: int = 2) -> DataFrame:
+    """Settlements that are mapped more than once under nearly the same name."""
+    return duplicates.duplicate_places(feat.settlement_features(Catalog(spark, data_dir).osm()), max_steps)
+
+
 def flood_map_tiles(
     spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, max_zoom: int = 12
 ) -> DataFrame:

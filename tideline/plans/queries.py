@@ -7,8 +7,6 @@ parameters, and returns a DataFrame. Parameters are checked before any data is r
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +24,7 @@ from tideline.operators import estimation
 from tideline.plans import ingest, sweep
 from tideline.plans.evacuation import Evacuation, nearest_cities, widening_nearest_city
 from tideline.sources import sinks
+from tideline.sources.exports import newest_export
 from tideline.sources.storage import fresh_folder, stash
 from tideline.sources.tables import Catalog
 from tideline.streaming import jobs as streams
@@ -158,7 +157,8 @@ def hex_pair_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     ports = feat.harbours(features).select(
         "harbour_id", F.col("cell").alias("h_cell"), "coarse_cell"
     )
-    return places.where(F.col("coarse_cell").isNotNull()).join(ports, "coarse_cell").select(
+    places, ports = near.salted(places.where(F.col("coarse_cell").isNotNull()), ports)
+    return places.join(ports, ["coarse_cell", "part"]).select(
         "place_id", "harbour_id", hex_steps(F.col("cell"), F.col("h_cell"), FINE_RES).alias("steps")
     )
 
@@ -385,19 +385,19 @@ def evacuation_plan_literal(spark: SparkSession, data_dir: str, rise: int = DEFA
 def write_relocation_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rise: int = DEFAULT_RISE
 ) -> DataFrame:
-    """Write the relocation table and return it read back."""
-    study = _study(spark, data_dir, rise)
-    out = study.run(out_dir)
-    return spark.read.orc(out.relocation)
+    """Write the relocation table to a new export in ``out_dir`` and return the newest one read back."""
+    out_dir = out_dir or fresh_folder(spark, "relocation")
+    _study(spark, data_dir, rise).run(out_dir)
+    return spark.read.orc(newest_export(spark, out_dir, "relocation"))
 
 
 def write_population_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rise: int = DEFAULT_RISE
 ) -> DataFrame:
-    """Write the population table and return it read back."""
-    study = _study(spark, data_dir, rise)
-    out = study.run(out_dir)
-    return spark.read.orc(out.population)
+    """Write the population table to a new export in ``out_dir`` and return the newest one read back."""
+    out_dir = out_dir or fresh_folder(spark, "population")
+    _study(spark, data_dir, rise).run(out_dir)
+    return spark.read.orc(newest_export(spark, out_dir, "population"))
 
 
 # -- ingestion and the change feed -------------------------------------------------------
@@ -521,23 +521,25 @@ def iterative_nearest_city(spark: SparkSession, data_dir: str, rise: int = DEFAU
 # -- bucketed tables ---------------------------------------------------------------------
 
 
+def _bucketed_grid(spark: SparkSession, cat: Catalog, buckets: int) -> str:
+    """The name of the bucketed cell table of a raster, saved on first use."""
+    name = f"cell_elevation_{sinks.input_mark(spark, cat.path('elevation_samples'))}_{buckets}"
+    return sinks.save_bucketed(elev.elevation_grid(cat.elevation()), name, fresh_folder(spark, name), buckets)
+
+
 def bucket_elevation_cells(spark: SparkSession, data_dir: str, buckets: int = 1188) -> DataFrame:
-    """Save the cell elevation table bucketed and sorted by cell; return it read back."""
-    grid = elev.elevation_grid(Catalog(spark, data_dir).elevation())
-    name = f"cell_elevation_{uuid.uuid4().hex[:12]}"
-    sinks.save_bucketed(grid, name, fresh_folder(spark, name), buckets)
-    return sinks.read_table(spark, name)
+    """The cell elevation table bucketed and sorted by cell; later runs on the same raster reuse it."""
+    return sinks.read_table(spark, _bucketed_grid(spark, Catalog(spark, data_dir), buckets))
 
 
 def bucketed_cell_join(spark: SparkSession, data_dir: str, buckets: int = 1188) -> DataFrame:
-    """Join places to cell elevation through two tables bucketed alike by cell."""
-    study = _study(spark, data_dir)
-    tag = uuid.uuid4().hex[:12]
-    grid_name, place_name = f"cell_elevation_{tag}", f"place_cells_{tag}"
-    sinks.save_bucketed(study.grid, grid_name, fresh_folder(spark, grid_name), buckets)
-    places = study.places.where(F.col("cell").isNotNull()).select("place_id", "cell")
-    sinks.save_bucketed(places, place_name, fresh_folder(spark, place_name), buckets)
-    return sinks.bucketed_join(spark, place_name, grid_name).select("place_id", "cell", "elevation")
+    """Join places to cell elevation through two tables bucketed alike by cell, saved on first use."""
+    cat = Catalog(spark, data_dir)
+    name = f"place_cells_{sinks.input_mark(spark, cat.path('osm_entities'))}_{buckets}"
+    places = feat.settlement_features(cat.osm()).where(F.col("cell").isNotNull()).select("place_id", "cell")
+    sinks.save_bucketed(places, name, fresh_folder(spark, name), buckets)
+    joined = sinks.bucketed_join(spark, name, _bucketed_grid(spark, cat, buckets))
+    return joined.where(F.col("elevation").isNotNull()).select("place_id", "cell", "elevation")
 
 
 # -- streams -----------------------------------------------------------------------------

@@ -1,11 +1,13 @@
 """Writers for the job's outputs and for bucketed tables that later runs can join in place.
 
-Every writer replaces earlier output at its folder and returns the folder, so a rerun
-with the same inputs leaves exactly one result behind.
+The writers of outputs take a folder that doesn't exist yet, such as one of a new export (see
+``exports``), and return it. They never remove what an earlier run wrote.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,7 @@ def write_relocation(moves: DataFrame, path: str, fmt: str = "orc") -> str:
     (
         moves.orderBy(*keys)
         .select("place", "num_evacuees", "destination")
-        .write.mode("overwrite")
-        .format(fmt)
+        .write.format(fmt)
         .save(path)
     )
     return path
@@ -34,30 +35,39 @@ def write_population(population: DataFrame, path: str, fmt: str = "orc") -> str:
     """Population table ``destination, old_population, new_population``."""
     (
         population.select("destination", "old_population", "new_population")
-        .write.mode("overwrite")
-        .format(fmt)
+        .write.format(fmt)
         .save(path)
     )
     return path
 
 
+def input_mark(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the file or folder at ``path`` does."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    found, size = files.getFileStatus(place), files.getContentSummary(place)
+    state = [found.getPath().toString(), found.getModificationTime(), size.getLength(), size.getFileCount()]
+    return hashlib.sha256(" ".join(map(str, state)).encode()).hexdigest()[:12]
+
+
 def save_bucketed(
     df: DataFrame, table: str, path: str, buckets: int = 1188, column: str = "cell"
 ) -> str:
-    """Save ``df`` as an external table bucketed and sorted by ``column``.
+    """Save ``df`` as an external table bucketed and sorted by ``column``, unless it exists already.
 
-    Rows are first hash-partitioned on the bucket column into exactly ``buckets``
-    partitions, which is the bucket function itself, so every task writes one bucket
+    ``table`` should name the input and its state (see ``input_mark``), so that later runs on the same input
+    find the table and join it in place. Rows are first hash-partitioned on the bucket column into
+    exactly ``buckets`` partitions, which is the bucket function itself, so every task writes one bucket
     file instead of a file per bucket it happens to hold.
     """
-    (
-        df.repartition(buckets, column)
-        .write.mode("overwrite")
-        .bucketBy(buckets, column)
-        .sortBy(column)
-        .option("path", path)
-        .saveAsTable(table)
-    )
+    if not df.sparkSession.catalog.tableExists(table):
+        (
+            df.repartition(buckets, column)
+            .write.bucketBy(buckets, column)
+            .sortBy(column)
+            .option("path", path)
+            .saveAsTable(table)
+        )
     return table
 
 
