@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tideline.functions.parsing import check_rise, parse_population
 from tideline.operators import elevation as elev
 from tideline.operators import features as feat
-from tideline.operators import duplicates, history, map_tiles, sea, sessions, ways
+from tideline.operators import duplicates, history, map_tiles, roads, sea, sessions, ways
 from tideline.operators.lattice_graph import islands
 from tideline.plans import stages
 from tideline.plans.evacuation import Evacuation
@@ -75,6 +75,13 @@ def flooded_ways(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -
     return ways.flooded_ways(cat.osm(full=True), elev.elevation_grid(cat.elevation()), rise)
 
 
+def road_evacuation(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE) -> DataFrame:
+    """For every flooded place the nearest safe city over dry roads, or none if it is cut off."""
+    cat = Catalog(spark, data_dir)
+    study = Evacuation(cat.osm(), cat.elevation(), rise)
+    return roads.road_refuges(roads.stretches(cat.osm(full=True), study.grid, study.rise), study.flooded, study.safe)
+
+
 def extract_map_region(
     spark: SparkSession,
     data_dir: str,
