@@ -87,3 +87,24 @@ def test_stranded_places_lie_on_land_without_a_safe_city(spark):
     higher = {r.place_id for r in P.stranded_places(spark, folder, 60).collect()}
     still_dry = {r.place_id for r in Q.flood_classification(spark, folder, 60).where(F.col("status") != "flooded").collect()}
     assert {r.place_id for r in rows} & still_dry <= higher
+
+
+@pytest.mark.parametrize("scale,reach", [("sf0.01", 10), ("odd", 40)])
+def test_refuge_sites_equal_choosing_one_by_one(spark, scale, reach):
+    con = duck(study_dir(scale))
+    pairs = con.sql(R.with_base(
+        f"SELECT l.place_id, l.name, f.place_id, f.num_evacuees FROM located l, flooded f WHERE l.elevation > {R.RISE}"
+        f" AND f.num_evacuees > 0 AND {R.steps_sql('l.cell', 'f.cell', 7)} <= {reach}"
+    )).fetchall()
+    serves, names = {}, {}
+    for site, name, place, people in pairs:
+        serves.setdefault(site, {})[place] = people
+        names[site] = name
+    expected = []
+    while serves:
+        site = min(serves, key=lambda s: (-sum(serves[s].values()), s))
+        taken = serves.pop(site)
+        expected.append((len(expected) + 1, site, names[site], sum(taken.values())))
+        serves = {s: left for s, p in serves.items() if (left := {k: v for k, v in p.items() if k not in taken})}
+    got = P.refuge_sites(spark, study_dir(scale), reach=reach).collect()
+    assert sorted(map(tuple, got)) == expected and expected

@@ -172,12 +172,12 @@ def pairs_within(places: DataFrame, cities: DataFrame, nearer: int, farthest: in
     Both have a ``cell``, and no other column in common. Cities are looked up in the 3x3 blocks of side
     ``farthest`` round a place, and stand on both sides of the antimeridian. Returns the other columns and ``steps``.
     """
-    n = columns_round_equator(FINE_RES)
+    n, side = columns_round_equator(FINE_RES), max(farthest, 1)
     turn = F.explode(F.array(*[F.lit(i * n) for i in (-1, 0, 1)])).alias("_turn")
-    bu, bv = _blocks(axial_u(F.col("cell")), axial_v(F.col("cell")), farthest)
+    bu, bv = _blocks(axial_u(F.col("cell")), axial_v(F.col("cell")), side)
     around = [F.struct((bu + i).alias("_bu"), (bv + j).alias("_bv")) for i in (-1, 0, 1) for j in (-1, 0, 1)]
     targets = cities.select("*", turn)
-    tu, tv = _blocks(axial_u(F.col("cell")) + F.col("_turn"), axial_v(F.col("cell")) + F.col("_turn"), farthest)
+    tu, tv = _blocks(axial_u(F.col("cell")) + F.col("_turn"), axial_v(F.col("cell")) + F.col("_turn"), side)
     targets = targets.select("*", tu.alias("_bu"), tv.alias("_bv")).withColumnRenamed("cell", "_target").drop("_turn")
     pairs = places.select("*", F.inline(F.array(*around))).join(targets, ["_bu", "_bv"])
     pairs = pairs.withColumn("steps", hex_steps(F.col("cell"), F.col("_target"), FINE_RES))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tideline.functions.parsing import check_rise, parse_population
 from tideline.operators import elevation as elev
 from tideline.operators import features as feat
-from tideline.operators import duplicates, history, map_tiles, roads, sea, sessions, ways
+from tideline.operators import duplicates, history, map_tiles, refuges, roads, sea, sessions, ways
 from tideline.operators.lattice_graph import islands
 from tideline.plans import stages
 from tideline.plans.evacuation import Evacuation
@@ -82,6 +82,14 @@ def road_evacuation(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE
     return roads.road_refuges(roads.stretches(cat.osm(full=True), study.grid, study.rise), study.flooded, study.safe)
 
 
+def refuge_sites(spark: SparkSession, data_dir: str, rise: int = DEFAULT_RISE, reach: int = 10) -> DataFrame:
+    """Dry places to open as refuges, most useful first, so that flooded people find one within reach."""
+    cat = Catalog(spark, data_dir)
+    study = Evacuation(cat.osm(), cat.elevation(), rise)
+    dry = study.located.where(F.col("elevation") > study.rise)
+    return refuges.refuge_sites(dry.select("place_id", F.col("name").alias("place"), "cell"), study.flooded, reach)
+
+
 def extract_map_region(
     spark: SparkSession,
     data_dir: str,
