@@ -1,12 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the documents that its predecessor kept, and the folder with the other tables. All
-but the last return documents with the columns they came with.
+but the last return documents with the columns they came with, whatever these are called.
+
+A NULL text counts as empty, and no stage changes it; if it is kept, it ends as an end token alone. Texts
+of any length are judged and packed whole. Of repeated texts one stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe, jaccard, packing, quality, repeated_passages, toxicity
@@ -14,10 +17,19 @@ from tideline.llm.labelled import labelled_sample
 from tideline.sources.storage import stash
 
 
+def _aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but id and text set aside in one, where no column of an operator can
+    replace them, and the columns that bring them back."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *(F.col(c).alias(f"{c}_") for c in others)).alias("others"))
+    return packed, [F.col("others")[f"{c}_"].alias(c) if c in others else F.col(c) for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents whose toxicity is 0.7 or more."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.7").select(*docs.columns)
+    packed, columns = _aside(docs)
+    return toxicity.score_toxicity(packed, model, "score").where("score < 0.7").select(*columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str, per_class: int = 10_000) -> DataFrame:
@@ -42,8 +54,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document has already; documents that this leaves empty go."""
-    left = repeated_passages.remove_repeated_passages(docs)
-    return left.where((F.col("n_words") == 0) | (F.col("n_removed") < F.col("n_words"))).select(*docs.columns)
+    packed, columns = _aside(docs)
+    left = repeated_passages.remove_repeated_passages(packed)
+    return left.where((F.col("n_words") == 0) | (F.col("n_removed") < F.col("n_words"))).select(*columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
