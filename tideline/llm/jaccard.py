@@ -262,6 +262,7 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, lambda text: (shingles(text, size)[0], None)))
     entries = docs.where("doc_id is not null").mapInArrow(_index(size, percent, repeated), "part int, entries binary, names binary, docs binary")
     meet = stash(entries.repartition("part").mapInArrow(_meetings, "a long, b long"), "meetings")
+    repeated.destroy()
     groups = connected_components(meet)
 
     blocks_of = groups.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))

@@ -22,6 +22,7 @@ from tideline.llm.text import binary_column, blocks
 _SLOTS = 28
 _SEGMENTS = 8
 _INNER = _SLOTS - _SEGMENTS
+_SEGMENT_SIZE = (1 << _INNER) // 8
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -29,16 +30,17 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 class RepeatedHashes:
-    """The bit arrays, which travel compressed: most of their bits are alike."""
+    """The bit arrays. They stay compressed until a worker receives them: most of their bits are alike."""
 
-    def __init__(self, repeated: np.ndarray, mixed: np.ndarray):
-        self.bits = [repeated, mixed]
+    def __init__(self, segments: list[tuple[bytes, bytes]]):
+        self.segments = segments
 
-    def __getstate__(self) -> list[tuple[bytes, int]]:
-        return [(pa.compress(x.tobytes(), "zstd", asbytes=True), len(x)) for x in self.bits]
+    def __getstate__(self) -> list[tuple[bytes, bytes]]:
+        return self.segments
 
-    def __setstate__(self, state: list[tuple[bytes, int]]) -> None:
-        self.bits = [np.frombuffer(pa.decompress(x, n, "zstd", asbytes=True), np.uint8) for x, n in state]
+    def __setstate__(self, segments: list[tuple[bytes, bytes]]) -> None:
+        unpack = lambda x: np.frombuffer(pa.decompress(x, _SEGMENT_SIZE, "zstd", asbytes=True), np.uint8)
+        self.bits = [np.concatenate([unpack(x[which]) for x in segments]) for which in (0, 1)]
 
     def _is_set(self, which: int, hashes: np.ndarray) -> np.ndarray:
         slots = _slots(hashes)
@@ -53,6 +55,10 @@ class RepeatedHashes:
         return self._is_set(1, hashes)
 
 
+def _compressed(bits: np.ndarray) -> bytes:
+    return pa.compress(bits.tobytes(), "zstd", asbytes=True)
+
+
 def _packed(hashes: np.ndarray, contents: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """The slots in ascending order, each with the first bits of its content if there are any, and
     where each segment of slots begins."""
@@ -109,12 +115,11 @@ def repeated_hashes(
             segment = _Segment()
             for _, wide, keys in parts:
                 segment.add(np.frombuffer(keys, "<u8" if wide else "<u4"))
-            bits = [pa.array([np.packbits(x, bitorder="little").tobytes()]) for x in (segment.again, segment.mixed)]
+            bits = [pa.array([_compressed(np.packbits(x, bitorder="little"))]) for x in (segment.again, segment.mixed)]
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), *bits], names=["segment", "again", "mixed"])
 
     found = docs.select("text").mapInArrow(find, "segment int, wide boolean, keys binary")
     marked = found.repartition("segment").sortWithinPartitions("segment").mapInArrow(mark, "segment int, again binary, mixed binary")
-    out = np.zeros((2, len(segments), (1 << _INNER) // 8), np.uint8)
-    for row in marked.toLocalIterator():
-        out[:, row["segment"]] = [np.frombuffer(row[c], np.uint8) for c in ("again", "mixed")]
-    return RepeatedHashes(*out.reshape(2, -1))
+    none = _compressed(np.zeros(_SEGMENT_SIZE, np.uint8))
+    marks = {row["segment"]: (bytes(row["again"]), bytes(row["mixed"])) for row in marked.toLocalIterator()}
+    return RepeatedHashes([marks.get(n, (none, none)) for n in range(len(segments))])
