@@ -152,17 +152,18 @@ def encode(content: bytes, texts: pa.Array, threads: int = 1) -> tuple[np.ndarra
     alone = np.flatnonzero(np.asarray(whole))
     which[offsets[alone]] = len(pieces) + np.arange(len(alone))
     pieces += texts.take(pa.array(alone)).to_pylist()
-    ids, same, back = [], [], []
+    ids, same = [], []
     for at in range(0, len(pieces), 20_000):
         some = pieces[at : at + 20_000]
         found = [e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         same += [a == b for a, b in zip(found, original.encode(some, num_threads=threads), strict=True)]
-        back += [a == b for a, b in zip(tokenizer.decode_batch(found, skip_special_tokens=False), some, strict=True)]
         ids.append(pa.array(found, pa.list_(pa.uint32())))
     taken = pa.concat_arrays(ids).take(pa.array(which)) if len(which) else pa.array([], pa.list_(pa.uint32()))
     at = np.asarray(taken.offsets).astype(np.int64)
-    checks = [np.logical_and.reduceat(np.array(x)[which], offsets[:-1]) if len(which) else np.zeros(0, bool) for x in (same, back)]
-    return np.asarray(taken.flatten()), at[offsets] - at[0], *checks
+    same = np.logical_and.reduceat(np.array(same)[which], offsets[:-1]) if len(which) else np.zeros(0, bool)
+    every, at = np.asarray(taken.flatten()), at[offsets] - at[0]
+    back = tokenizer.decode_batch([x.tolist() for x in np.split(every, at[1:-1])] if len(texts) else [], skip_special_tokens=False)
+    return every, at, same, np.array([a == b for a, b in zip(back, texts.to_pylist(), strict=True)], bool)
 
 
 def task_threads() -> int:
@@ -172,7 +173,7 @@ def task_threads() -> int:
 
 def encode_texts(docs: DataFrame, content: bytes, threads: int | None = None) -> DataFrame:
     """For each document its ids (little-endian unsigned 32-bit integers), their number, ``same_ids``
-    (the original library agrees) and ``same_text`` (decoding gives the text again)."""
+    (the original library agrees) and ``same_text`` (decoding all of them gives the text again)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, size=_BYTE_SIZE):

@@ -63,10 +63,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text encoded with a SentencePiece model, checked against the original library."""
+    """Every text as ids of a SentencePiece model, checked against the original library and by decoding."""
     with open(bpe.tokenizer_file("piece_bpe_32k.model"), "rb") as f:
-        encoded = piece_codec.encode_texts(read(spark, data_dir, "documents"), f.read())
-    return encoded.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+        return piece_codec.encode_texts(read(spark, data_dir, "documents"), f.read())
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
