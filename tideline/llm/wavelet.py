@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tideline.llm import bpe
 from tideline.llm.text import binary_column, blocks
 
-SHARD = "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, zeros array<long>, planes array<binary>"
+SHARD = "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, zeros array<long>, planes array<binary>, ones array<binary>"
 _TEXT_AT_ONCE = 20 << 20
 _WORD = 64
 
@@ -33,21 +33,25 @@ _WORD = 64
 class WaveletMatrix:
     """Bit-planes of a sequence of ids with rank and select on every plane."""
 
-    def __init__(self, planes: list[bytes], zeros: list[int], length: int):
+    def __init__(self, planes: list[bytes], ones: list[bytes], zeros: list[int], length: int):
         self.planes, self.zeros, self.length = planes, zeros, length
-        self._ones: list[np.ndarray | None] = [None] * len(planes)
+        #: How many ones of a plane come before each of its words.
+        self.ones = ones
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
-        planes, zeros = [], []
+        planes, ones, zeros = [], [], []
         ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for bit in reversed(range(bits)):
             one = (ids & ids.dtype.type(1 << bit)).astype(bool)
-            planes.append(np.packbits(one, bitorder="little").tobytes())
+            packed = np.packbits(one, bitorder="little")
+            planes.append(packed.tobytes())
+            words = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), _WORD), dtype=np.uint32) if len(packed) else packed
+            ones.append(np.append(0, np.cumsum(words)).astype("<u4").tobytes())
             low = ids[~one]
             zeros.append(len(low))
             ids = np.concatenate([low, ids[one]])
-        return cls(planes, zeros, len(ids))
+        return cls(planes, ones, zeros, len(ids))
 
     def bits(self, plane: int) -> np.ndarray:
         packed = np.frombuffer(self.planes[plane], np.uint8)
@@ -67,11 +71,8 @@ class WaveletMatrix:
     def rank(self, plane: int, position: int) -> int:
         """The ones of a plane before ``position``."""
         packed = np.frombuffer(self.planes[plane], np.uint8)
-        if self._ones[plane] is None:
-            words = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), _WORD), dtype=np.int64) if len(packed) else np.zeros(0, np.int64)
-            self._ones[plane] = np.concatenate([[0], np.cumsum(words)])
         word, byte = position // (8 * _WORD), position // 8
-        count = int(self._ones[plane][word]) + int(np.bitwise_count(packed[word * _WORD : byte]).sum())
+        count = int(np.frombuffer(self.ones[plane], "<u4")[word]) + int(np.bitwise_count(packed[word * _WORD : byte]).sum())
         return count + (int(packed[byte]) & ((1 << position % 8) - 1)).bit_count() if position % 8 else count
 
     def select(self, plane: int, one: bool, n: int) -> int:
@@ -134,9 +135,10 @@ def _write_shards(tokenizer: str, end_id: int, bits: int, shard_tokens: int):
                 "lengths": np.concatenate(lengths),
                 "zeros": tree.zeros,
                 "planes": tree.planes,
+                "ones": tree.ones,
             }
             ints = pa.list_(pa.int64())
-            types = [pa.int64(), pa.int64(), ints, ints, ints, pa.list_(pa.binary())]
+            types = [pa.int64(), pa.int64(), ints, ints, ints, pa.list_(pa.binary()), pa.list_(pa.binary())]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], names=list(row))
 
         for block in blocks(batches, size=_TEXT_AT_ONCE):
@@ -181,7 +183,7 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, WaveletMat
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch.column(name)[i] for name in batch.schema.names}
-            yield row, WaveletMatrix(row["planes"].as_py(), row["zeros"].as_py(), row["n_tokens"].as_py())
+            yield row, WaveletMatrix(*(row[c].as_py() for c in ("planes", "ones", "zeros", "n_tokens")))
 
 
 def _read_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
