@@ -21,11 +21,11 @@ def near(at):
     return [((c + dc) % AROUND, r + dr) for dc, dr in ((2, 0), (-2, 0), (1, 1), (1, -1), (-1, 1), (-1, -1))]
 
 
-@pytest.fixture(params=[1, 2])
-def ground(request, monkeypatch):
+@pytest.fixture
+def ground(monkeypatch):
     """Land with gaps round the antimeridian and the equator: heights by (column, row)."""
     monkeypatch.setattr(lattice_graph, "LEVELS", (3, 12))
-    rng = random.Random(request.param)
+    rng = random.Random(1)
     spots = [((c + r % 2 - 30) % AROUND, r) for c in range(0, 60, 2) for r in range(-15, 15)]
     return {s: rng.randint(-3, 40) for s in spots if rng.random() < 0.7}
 

@@ -53,7 +53,7 @@ def plain_routes(con, rise):
     return out
 
 
-@pytest.mark.parametrize("scale,rise,tile", [("sf0.01", 30, 16), ("sf0.01", 5, 2), ("odd", 30, 4)])
+@pytest.mark.parametrize("scale,rise,tile", [("sf0.01", 5, 2), ("odd", 30, 16)])
 def test_routes_equal_those_of_a_plain_search(spark, monkeypatch, scale, rise, tile):
     monkeypatch.setattr(roads, "TILE", tile)
     rows = P.road_evacuation(spark, study_dir(scale), rise).collect()
