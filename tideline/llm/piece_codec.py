@@ -25,10 +25,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tideline.llm.text import binary_column, blocks
+from tideline.llm.text import binary_column, blocks, string_buffers
 
 MARKER = "▁"
-_UNIGRAM, _NORMAL, _BYTE_SIZE = 1, 1, 8 << 20
+_UNIGRAM, _NORMAL, _BYTE, _BYTE_SIZE = 1, 1, 6, 8 << 20
 
 
 @dataclass
@@ -49,6 +49,11 @@ class PieceModel:
             MARKER in text.lstrip(MARKER) for text, _, _ in self.pieces
         )
 
+    def strings(self) -> list[bytes]:
+        """What each piece stands for in a text."""
+        byte = lambda text: bytes([int(text[3:5], 16)])
+        return [byte(t) if kind == _BYTE else t.replace(MARKER, " ").encode() for t, _, kind in self.pieces]
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """Numbers and values of a protobuf message's fields."""
@@ -135,13 +140,14 @@ def _load(content: bytes, threads: int):
     import sentencepiece
 
     model = read_model(content)
-    return build_tokenizer(model), model.words_apart(), sentencepiece.SentencePieceProcessor(model_proto=content)
+    original = sentencepiece.SentencePieceProcessor(model_proto=content)
+    return build_tokenizer(model), model.words_apart(), model.prefix, original, pa.array(model.strings(), pa.binary())
 
 
 def encode(content: bytes, texts: pa.Array, threads: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All ids in a row, the offsets of the texts, and for each text whether the original library
     gives the same ids and whether decoding them gives the text again."""
-    tokenizer, apart, original = _load(content, threads)
+    tokenizer, apart, prefix, original, strings = _load(content, threads)
     texts = texts.fill_null("")
     whole = pc.match_substring_regex(texts, f"^ |  | $|{MARKER}") if apart else pa.array(np.ones(len(texts), bool))
     split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
@@ -162,8 +168,11 @@ def encode(content: bytes, texts: pa.Array, threads: int = 1) -> tuple[np.ndarra
     at = np.asarray(taken.offsets).astype(np.int64)
     same = np.logical_and.reduceat(np.array(same)[which], offsets[:-1]) if len(which) else np.zeros(0, bool)
     every, at = np.asarray(taken.flatten()), at[offsets] - at[0]
-    back = tokenizer.decode_batch([x.tolist() for x in np.split(every, at[1:-1])] if len(texts) else [], skip_special_tokens=False)
-    return every, at, same, np.array([a == b for a, b in zip(back, texts.to_pylist(), strict=True)], bool)
+    data, ends = string_buffers(strings.take(pa.array(every)))
+    before = " " if prefix else ""
+    given = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(before, texts, ""))
+    back = pc.equal(binary_column(data, ends[at]), given.cast(pa.binary()))
+    return every, at, same, np.asarray(back)
 
 
 def task_threads() -> int:
