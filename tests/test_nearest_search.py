@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline.functions import hexgrid as H
+from tideline.operators import nearest
 from tideline.operators.nearest import UNLIMITED, nearest_search, target_cells
 
 
@@ -98,3 +99,21 @@ def test_step_limit_leaves_far_queries_without_answer(spark):
     for q in queries.collect():
         best = min(steps(q.cell, r.cell, 7) for r in rows[100:])
         assert got.get(q.cell) == (best if best <= 300 else None)
+
+
+def test_pairs_are_never_sorted(spark, monkeypatch, capsys):
+    """Queries and targets that meet are many more than either; only numbers are kept of them."""
+    write = nearest.stash
+
+    def explained(df, purpose):
+        df.explain()
+        return write(df, purpose)
+
+    monkeypatch.setattr(nearest, "stash", explained)
+    cell = H.hex_cell(F.lit(52.0), F.col("id") / 100, 7).alias("cell")
+    coarse = H.hex_cell(F.lit(52.0), F.col("id") / 100, 1).alias("coarse_cell")
+    queries = spark.range(50).select(cell, coarse, F.lit(UNLIMITED).alias("reach")).distinct()
+    targets = target_cells(spark.range(60, 90).select(F.col("id").alias("dest_id"), cell, coarse), "dest_id")
+    assert nearest_search(queries, targets, ["cell", "coarse_cell"]).count() == queries.count()
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "SortAggregate" not in plans

@@ -10,7 +10,8 @@ grid steps, ties to the lowest target id, without pairing every query with every
   at the 3x3 blocks of side ``s`` around its own block (in axial coordinates ``u, v``),
   an equi-join on the block key. Every cell within ``s`` steps lies in those blocks, so a
   best distance of at most ``s`` is exact and final; other queries go on to the next,
-  wider level. Most queries finish at the first level, and each level's survivors are
+  wider level. Pairs are made twice, first for the distance, then for the targets at that
+  distance, so that a task keeps a number per query and never sorts or stores the pairs. Most queries finish at the first level, and each level's survivors are
   checkpointed, so lineage stays short.
 * The antimeridian is handled by adding each target twice more, shifted by one turn of
   the globe; the smallest distance over the copies is the wrapped distance.
@@ -120,8 +121,8 @@ def nearest_search(
         hex_steps(F.col("coarse_cell"), F.col("t_coarse"), COARSE_RES) <= F.col("reach")
     )
 
-    found = []
-    for s in LEVELS:
+    def meetings(rows: DataFrame, s: int) -> DataFrame:
+        """``rows`` with every eligible target in the 3x3 blocks of side ``s`` round them."""
         qb, qv = _blocks(F.col("u"), F.col("v"), s)
         around = F.array(
             *[
@@ -130,40 +131,28 @@ def nearest_search(
                 for j in (-1, 0, 1)
             ]
         )
-        q = pending.select("*", F.inline(around))
         tb, tv = _blocks(F.col("t_u"), F.col("t_v"), s)
         t = ghosts.select("*", tb.alias("bu"), tv.alias("bv"))
-        pairs = q.join(t, ["bu", "bv"]).withColumn("steps", steps).where(coarse_ok)
+        pairs = rows.select("*", F.inline(around)).join(t, ["bu", "bv"]).where(coarse_ok)
         if eligible is not None:
             pairs = pairs.where(eligible)
-        if max_steps is not None:
-            pairs = pairs.where(F.col("steps") <= max_steps)
-        if count_ties:
-            per_target = pairs.groupBy(*keys, "tid", "n").agg(F.min("steps").alias("steps"))
-            best = per_target.groupBy(*keys).agg(F.min("steps").alias("steps"))
-            level = (
-                per_target.join(best, [*keys, "steps"])
-                .groupBy(*keys, "steps")
-                .agg(F.min("tid").alias("tid"), F.sum("n").alias("ties"))
-            )
-        else:
-            level = (
-                pairs.groupBy(*keys)
-                .agg(F.min(F.struct("steps", "tid")).alias("_best"))
-                .select(*keys, "_best.steps", "_best.tid")
-            )
+        return pairs if max_steps is None else pairs.where(steps <= max_steps)
+
+    found = []
+    for s in LEVELS:
         last = s == LEVELS[-1] or (max_steps is not None and s >= max_steps)
-        if last:
-            found.append(level)
-            break
-        # One job per level: every pending query with its best so far (if any).
-        outcome = stash(pending.join(level, keys, "left"), "search-level")
-        resolved = F.col("steps") <= s
-        found.append(outcome.where(resolved).drop(*[c for c in q_cols if c not in keys]))
+        # The distance alone first: a number is kept per query, whatever the number of pairs.
+        best = meetings(pending, s).groupBy(*keys).agg(F.min(steps).alias("steps"))
+        outcome = stash(pending.join(best, keys, "left"), "search-level")
+        resolved = F.col("steps").isNotNull() if last else F.col("steps") <= s
+        # Then the targets at that distance, of which there are few. One may be met on both sides of the antimeridian.
+        nearest = meetings(outcome.where(resolved).withColumnRenamed("steps", "_best"), s).where(steps == F.col("_best"))
+        nearest = nearest.select(*keys, F.col("_best").alias("steps"), "tid", "n").distinct()
+        found.append(nearest.groupBy(*keys, "steps").agg(F.min("tid").alias("tid"), F.sum("n").alias("ties")))
         pending = outcome.where(~F.coalesce(resolved, F.lit(False))).select(*q_cols)
-        if pending.isEmpty():
+        if last or pending.isEmpty():
             break
-    return reduce(DataFrame.unionByName, [d.select(*cols) for d in found])
+    return stash(reduce(DataFrame.unionByName, found).select(*cols), "nearest")
 
 
 def pairs_within(places: DataFrame, cities: DataFrame, nearer: int, farthest: int) -> DataFrame:
