@@ -23,7 +23,19 @@ from tideline.llm import minimisers
 from tideline.llm.text import binary_column, blocks, ragged, string_buffers
 
 _MIXED = 256
-_SUFFIXES_AT_ONCE = 1 << 18
+_SUFFIXES_AT_ONCE = 1 << 16
+#: Strings of different buckets share nothing long enough, so that whole buckets are compared, about so many strings at once.
+_STRINGS_AT_ONCE = 1000
+
+
+def _suffixes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The suffixes as strings. Places of bytes take many times the memory of bytes, so few are held at once."""
+    ends = np.append(0, np.cumsum(length))
+    out = np.empty(int(ends[-1]), np.uint8)
+    for at in range(0, len(start), _SUFFIXES_AT_ONCE):
+        stop = min(at + _SUFFIXES_AT_ONCE, len(start))
+        out[ends[at] : ends[stop]] = data[ragged(start[at:stop], length[at:stop])]
+    return binary_column(out, ends)
 
 
 def _shared_prefixes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -72,8 +84,7 @@ def maximal_repeats(
     if not len(start):
         return none, none, none, none
     length = at[row + 1] - start
-    suffixes = binary_column(data[ragged(start, length)], np.append(0, np.cumsum(length)))
-    order = np.asarray(pc.sort_indices(suffixes)).astype(np.int64)
+    order = np.asarray(pc.sort_indices(_suffixes(data, start, length))).astype(np.int64)
     start, row, length = start[order], row[order], length[order]
     shared = _shared_prefixes(data, start, length)
     left = np.where(start > at[row], data[start - 1].astype(np.int64), _MIXED)
@@ -93,7 +104,7 @@ def maximal_repeats(
 
 
 def _earliest(least: int) -> minimisers.Compare:
-    def compare(bucket, strings, first_doc, first_start):
+    def compare_some(strings, first_doc, first_start):
         repeat, row, offset, length = maximal_repeats(strings, least)
         if not len(repeat):
             return (repeat,) * 5
@@ -101,6 +112,16 @@ def _earliest(least: int) -> minimisers.Compare:
         first = order[np.searchsorted(repeat[order], np.arange(repeat[-1] + 1))][repeat]
         return row, offset, length, first_doc[row][first], (first_start[row] + offset)[first]
 
+    def compare(bucket, strings, first_doc, first_start):
+        found, at = [], 0
+        while at < len(bucket) or not found:
+            last = min(at + _STRINGS_AT_ONCE, len(bucket)) - 1
+            stop = int(np.searchsorted(bucket, bucket[last], "right")) if len(bucket) else 0
+            row, *others = compare_some(strings.slice(at, stop - at), first_doc[at:stop], first_start[at:stop])
+            found.append((row + at, *others))
+            at = stop
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
     return compare
 
 
