@@ -5,6 +5,8 @@ import unicodedata
 
 import pytest
 
+from tideline.operators import duplicates
+from tideline.operators.components import connected_components
 from tideline.operators.duplicates import duplicate_places
 from tideline.plans import planning as P
 
@@ -73,3 +75,11 @@ def test_duplicates_of_a_study(spark):
     rows = P.duplicate_places(spark, study_dir("sf0.01")).collect()
     sizes = [r.group_id for r in rows]
     assert len({r.place_id for r in rows}) == len(rows) and all(sizes.count(g) > 1 for g in sizes)
+
+
+def test_exploded_names_are_not_broadcast(spark, monkeypatch, capsys):
+    """Each name has dozens of pieces and parts round its cell, however small the table of names is."""
+    monkeypatch.setattr(duplicates, "connected_components", lambda matches: matches.explain() or connected_components(matches))
+    places = spark.createDataFrame([(1, "Oak", "7", cell(0, 0)), (2, "oak", "7", cell(1, 0))], "place_id long, name string, population string, cell long")
+    assert {(r.place_id, r.group_id) for r in duplicate_places(places).collect()} == {(1, 1), (2, 1)}
+    assert "Broadcast" not in capsys.readouterr().out

@@ -63,15 +63,19 @@ def duplicate_places(places: DataFrame, max_steps: int = 2) -> DataFrame:
     named = stash(named.where("name <> ''"), "named-places")
     # Places of one name in one cell match; the lowest stands for all.
     first = stash(named.groupBy("cell", "name").agg(F.min("place_id").alias("node")), "names")
-    longer = _pieces(first, max_steps).select("cell", "piece", F.col("at").alias("_at"), F.col("name").alias("_name"), F.col("node").alias("a"))
-    errors = F.floor(F.length("_name") / LETTERS_PER_ERROR)
+    # A name becomes dozens of rows here, so names are dealt to tasks first, and neither side is broadcast.
+    dealt = first.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").withColumn("letters", F.length("name"))
+    errors = F.floor(F.col("letters") / LETTERS_PER_ERROR).alias("errors")
+    longer = _pieces(dealt, max_steps).select(
+        "cell", "piece", F.col("at").alias("_at"), F.col("name").alias("_name"), F.col("letters").alias("_letters"), errors, F.col("node").alias("a")
+    )
     met = (
-        _parts(first).join(longer, ["cell", "piece"])
-        .where((F.col("node") != F.col("a")) & (F.length("name") <= F.length("_name")) & (F.abs(F.col("at") - F.col("_at")) <= errors))
-        .select("a", "_name", F.col("node").alias("b"), "name")
+        _parts(dealt).join(longer.hint("merge"), ["cell", "piece"])
+        .where("node <> a and _letters - letters between 0 and errors and abs(at - _at) <= errors")
+        .select("a", "_name", "errors", F.col("node").alias("b"), "name")
         .distinct()
     )
-    matches = met.where(F.levenshtein("name", "_name") <= errors).select("a", "b")
+    matches = met.where(F.levenshtein("name", "_name") <= F.col("errors")).select("a", "b")
     groups = connected_components(matches).select("node", F.col("component").alias("group_id"))
     grouped = stash(
         named.join(first, ["cell", "name"]).join(groups, "node", "left").select(
