@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm import bpe, jaccard, packing, quality, repeated_passages, toxicity
+from tideline.llm.few_documents import leave_out
 from tideline.llm.labelled import labelled_sample
 from tideline.sources.storage import stash
 
@@ -48,8 +49,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str, per_class: in
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep of each group of documents that share four fifths of their shingles the first one."""
     groups = jaccard.link_documents(docs, percent=80, size=5)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    copies = stash(groups.where("component_id <> doc_id").select("doc_id"), "copies")
+    return leave_out(docs, copies)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

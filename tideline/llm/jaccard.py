@@ -8,15 +8,18 @@ a difference there. ``plan_bands`` weighs the number of index entries against ch
 every band of sizes. Sets that meet are compared exactly.
 
 Only sets that may be similar to any other are indexed: those that share enough of their shingles
-with the rest of the corpus. Equal sets count as one from the start. Sets that meet, directly or by others, form a group; large
-groups are compared in blocks, so that no task holds more than two blocks of sets. Documents without
+with the rest of the corpus. Equal sets count as one from the start. Sets that meet, directly or by others, form a group. The
+more documents there are, the more groups are chained together by chance meetings. So sketches of the sets, some bytes each, are
+compared first; they tell how many shingles differ at least, and take such chains apart without losing a link. What is left is
+compared exactly. Large groups are compared in blocks, so that no task holds more than two blocks. Documents without
 a word have an empty set and are linked with nothing, as are rows without a ``doc_id``. Repeated rows of a document don't matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import exp
 
 import numpy as np
@@ -26,13 +29,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.components import connected_components
+from tideline.llm.few_documents import join_few
 from tideline.llm.repeated_hashes import repeated_hashes
 from tideline.llm.text import BASE, Words, binary_column, blocks, mix, ragged, span_hashes
 from tideline.sources.storage import stash
 
 _BLOCK = 1500
+_SKETCHES = 20_000
+_TEXT_AT_ONCE = 2 << 20
+_LEAST_BITS = 64
 _PARTS = 256
-_CHANCE = 100_000
+_CHANCE = 3000
 _LEFT_OUT = np.uint64(1)
 
 
@@ -126,7 +133,7 @@ def index_entries(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.
 def _index(size: int, percent: int, repeated: Broadcast):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each block and part of the index, with packed entries."""
-        for block in blocks(batches):
+        for block in blocks(batches, size=_TEXT_AT_ONCE):
             hashes, at = shingles(block.column("text"), size)
             shared = np.diff(np.append(0, np.cumsum(repeated.value.has(hashes)))[at])
             linkable = 100 * shared >= percent * np.diff(at)
@@ -135,9 +142,11 @@ def _index(size: int, percent: int, repeated: Broadcast):
             row, value = index_entries(hashes, at, percent)
             name = np.diff(np.append(np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(BASE))))[at])
             doc = np.asarray(block.column("doc_id"))
-            order = np.argsort(value)
+            # The entries of a document stand together in each part, so that its name and id compress well.
+            part = value >> np.uint64(56)
+            order = np.lexsort((row, part))
             row, value = row[order], value[order]
-            cuts = np.searchsorted(value >> np.uint64(56), np.arange(_PARTS + 1))
+            cuts = np.searchsorted(part[order], np.arange(_PARTS + 1))
             packed = [value, name[row], doc[row]]
             columns = [binary_column(x.astype("<i8").view(np.uint8), 8 * cuts) for x in packed]
             yield pa.RecordBatch.from_arrays(
@@ -176,13 +185,61 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
+def sketches(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
+    """For each set, bits that tell whether an odd number of its shingles fell there.
+
+    Every shingle in only one of two sets changes one bit, so as many shingles differ at least as bits do. There are as many
+    bits as shingles, rounded up to a power of two.
+    """
+    bits = sketch_bits(np.diff(at))
+    begin = np.append(0, np.cumsum(bits))
+    own = np.repeat(np.arange(len(bits)), np.diff(at))
+    place = begin[own] + (mix(hashes + np.uint64(1)) & (bits[own] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(place, minlength=begin[-1]) & 1
+    return binary_column(np.packbits(odd.astype(bool), bitorder="little"), begin // 8)
+
+
+def sketch_bits(size: np.ndarray) -> np.ndarray:
+    """The length of the sketches of sets of this ``size``."""
+    return 1 << np.ceil(np.log2(np.maximum(size, _LEAST_BITS))).astype(np.int64)
+
+
+def resembling(size: np.ndarray, packed: list[bytes], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbers of sets, each with others that it may be linked with by their sketches.
+
+    Pairs that may be linked are connected by these, directly or by others.
+    """
+    bits = sketch_bits(size)
+    for width in np.unique(bits):
+        # Sets that may be linked have sketches of one length, or the longer one is twice as long and is folded.
+        some = np.flatnonzero((bits == width) | (bits == 2 * width))
+        rows = np.zeros((len(some), width // 64), np.uint64)
+        for n, number in enumerate(some):
+            words = np.frombuffer(packed[number], "<u8")
+            rows[n] = words if bits[number] == width else words[: len(words) // 2] ^ words[len(words) // 2 :]
+        short = bits[some] == width
+        waiting = np.arange(len(some))
+        while len(waiting) > 1:
+            reached, waiting = [waiting[0]], waiting[1:]
+            while reached and len(waiting):
+                one = reached.pop()
+                differ = np.bitwise_count(rows[waiting] ^ rows[one]).sum(1, dtype=np.int64)
+                near = differ * (100 + percent) <= (size[some[waiting]] + size[some[one]]) * (100 - percent)
+                near &= short[waiting] | short[one]
+                if near.any():
+                    yield some[one], some[waiting[near]]
+                    reached.extend(waiting[near])
+                    waiting = waiting[~near]
+
+
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=_TEXT_AT_ONCE):
             hashes, at = shingles(block.column("text"), size)
             names = [np.diff(np.append(np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(s))))[at]).astype(np.int64) for s in (0, BASE)]
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), *map(pa.array, (np.diff(at), *names))], names=["doc_id", "n_shingles", "name_1", "name_2"]
+                [block.column("doc_id"), *map(pa.array, (np.diff(at), *names)), sketches(hashes, at)],
+                names=["doc_id", "n_shingles", "name_1", "name_2", "sketch"],
             )
 
     return describe
@@ -190,11 +247,13 @@ def _describe(size: int):
 
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=_TEXT_AT_ONCE):
             hashes, at = shingles(block.column("text"), size)
             others = [n for n in block.schema.names if n != "text"]
             packed = binary_column(hashes.astype("<u8").view(np.uint8), 8 * at)
-            yield pa.RecordBatch.from_arrays([*(block.column(n) for n in others), packed], names=[*others, "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [*(block.column(n) for n in others), pa.array(np.diff(at)), packed], names=[*others, "n_shingles", "packed"]
+            )
 
     return sets
 
@@ -226,28 +285,54 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         first = lower
 
 
-def _compare(percent: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, docs, sets = None, [], []
+def _linked(percent: int):
+    def linked(docs: np.ndarray, sizes: list[int], packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        first = linked_sets([np.frombuffer(x, "<u8") for x in packed], percent)
+        other = first != np.arange(len(first))
+        return docs[other], docs[first[other]]
 
-        def links() -> pa.RecordBatch:
-            first = linked_sets(sets, percent) if len(sets) > 1 else np.zeros(len(sets), np.int64)
-            ids = np.array(docs, np.int64)
-            other = first != np.arange(len(first))
-            return pa.RecordBatch.from_arrays([pa.array(ids[other]), pa.array(ids[first[other]])], names=["a", "b"])
+    return linked
 
-        for batch in batches:
-            for group, left, right, doc, packed in zip(*(batch.column(c).to_pylist() for c in range(5)), strict=True):
-                if (group, left, right) != key:
-                    if len(sets) > 1:
-                        yield links()
-                    key, docs, sets = (group, left, right), [], []
-                docs.append(doc)
-                sets.append(np.frombuffer(packed, "<u8"))
-        if len(sets) > 1:
-            yield links()
 
-    return compare
+def _resembling(percent: int):
+    def linked(docs: np.ndarray, sizes: list[int], packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = list(resembling(np.array(sizes), packed, percent))
+        if not found:
+            return docs[:0], docs[:0]
+        return docs[np.repeat([one for one, _ in found], [len(x) for _, x in found])], docs[np.concatenate([x for _, x in found])]
+
+    return linked
+
+
+def _in_blocks(groups: DataFrame, block: int) -> DataFrame:
+    """The nodes of ``groups`` as doc_id, with their group, their own block in it, and all its blocks."""
+    blocks_of = groups.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    return groups.join(blocks_of, "component").select(
+        F.col("node").alias("doc_id"),
+        F.col("component").alias("group"),
+        own.alias("own"),
+        F.sequence(F.lit(0), F.col("blocks") - 1).alias("others"),
+    )
+
+
+def _links(placed: DataFrame, linked: Callable) -> DataFrame:
+    """What ``linked`` finds among the sets of any two blocks of a group.
+
+    ``placed`` has the columns of ``_in_blocks``, n_shingles and packed, which is what the sets are compared by.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in range(6)), strict=True))
+        for _, members in groupby(rows, lambda row: row[:3]):
+            docs, sizes, packed = zip(*(row[3:] for row in members), strict=True)
+            if len(docs) > 1:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, linked(np.array(docs, np.int64), sizes, packed))], names=["a", "b"])
+
+    pairs = placed.select("group", "own", F.explode("others").alias("other"), "doc_id", "n_shingles", "packed").select(
+        "group", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "doc_id", "n_shingles", "packed"
+    )
+    return pairs.repartition("group", "left", "right").sortWithinPartitions("group", "left", "right", "doc_id").mapInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -258,31 +343,20 @@ def link_documents(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFra
     that links lead to.
     """
     docs = docs.select("doc_id", "text")
-    described = stash(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, name_1 long, name_2 long"), "shingle-sets")
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, lambda text: (shingles(text, size)[0], None)))
+    described = stash(docs.mapInArrow(_describe(size), "doc_id long, n_shingles long, name_1 long, name_2 long, sketch binary"), "shingle-sets")
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_hashes(docs, lambda text: (shingles(text, size)[0], None), _TEXT_AT_ONCE))
     entries = docs.where("doc_id is not null").mapInArrow(_index(size, percent, repeated), "part int, entries binary, names binary, docs binary")
     meet = stash(entries.repartition("part").mapInArrow(_meetings, "a long, b long"), "meetings")
     repeated.destroy()
-    groups = connected_components(meet)
+    met = _in_blocks(connected_components(meet), _SKETCHES)
+    sketched = described.select("doc_id", "n_shingles", F.col("sketch").alias("packed")).distinct()
+    groups = connected_components(_links(met.join(sketched, "doc_id"), _resembling(percent)))
 
-    blocks_of = groups.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = groups.join(blocks_of, "component").select(
-        F.col("node").alias("doc_id"),
-        F.col("component").alias("group"),
-        own.alias("own"),
-        F.sequence(F.lit(0), F.col("blocks") - 1).alias("others"),
-    )
-    sets = docs.join(placed, "doc_id").select("doc_id", "group", "own", "others", "text").mapInArrow(
-        _sets(size), "doc_id long, group long, own int, others array<int>, shingles binary"
-    )
-    pairs = sets.select("group", "own", F.explode("others").alias("other"), "doc_id", "shingles").select(
-        "group", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "doc_id", "shingles"
-    )
-    links = pairs.repartition("group", "left", "right").sortWithinPartitions("group", "left", "right", "doc_id").mapInArrow(
-        _compare(percent), "a long, b long"
+    placed = stash(_in_blocks(groups, _BLOCK), "groups")
+    sets = join_few(docs, placed).select("group", "own", "others", "doc_id", "text").mapInArrow(
+        _sets(size), "group long, own int, others array<int>, doc_id long, n_shingles long, packed binary"
     )
-    linked = connected_components(links)
+    linked = connected_components(_links(sets, _linked(percent)))
 
     # Equal sets share a name; the first document of each stands for it in the links.
     named = described.where("n_shingles > 0").groupBy("name_1", "name_2").agg(F.min("doc_id").alias("node"))
