@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -48,22 +49,27 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-def _encode_each(tokenizer, texts: list[str]) -> pa.ListArray:
-    ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return pa.array(ids, pa.list_(pa.uint32()))
+def _ids(tokenizer, texts: Iterable[str]) -> list[np.ndarray]:
+    """The ids of each text. An encoding takes many times the memory of its ids, so only one exists at a time."""
+    return [np.array(tokenizer.encode_batch_fast([x], add_special_tokens=False)[0].ids, np.uint32) for x in texts]
 
 
-def _encode_pieces(tokenizer, spaced: np.ndarray, pieces: list[str]) -> pa.ListArray:
+def _encode_each(tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids = _ids(tokenizer, (x.as_py() for x in texts))
+    at = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint32), *ids])))
+
+
+def _encode_pieces(tokenizer, spaced: np.ndarray, pieces: pa.Array) -> pa.ListArray:
     """The ids of each piece with a space before it.
 
     Many pieces are encoded as one text; the tokens that begin with a space tell them apart.
     """
-    joined = [" " + " ".join(pieces[at : at + _PIECES_AT_ONCE]) for at in range(0, len(pieces), _PIECES_AT_ONCE)]
-    ids = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
-    ids = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
+    some = (pieces[at : at + _PIECES_AT_ONCE].to_pylist() for at in range(0, len(pieces), _PIECES_AT_ONCE))
+    ids = np.concatenate([np.zeros(0, np.uint32), *_ids(tokenizer, (" " + " ".join(x) for x in some))])
     starts = np.flatnonzero(spaced[ids])
     if len(starts) != len(pieces):
-        return _encode_each(tokenizer, [" " + x for x in pieces])
+        return _encode_each(tokenizer, pc.binary_join_element_wise("", pieces, " "))
     return pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)), pa.int32()), pa.array(ids))
 
 
@@ -85,8 +91,8 @@ def encode(content: str, texts: pa.Array, end_id: int | None = None) -> tuple[np
     heads = pc.if_else(whole, texts, coded.take(pa.array(first)).dictionary_decode()).dictionary_encode()
     which[first] = len(coded.dictionary) + np.asarray(heads.indices)
     # An empty piece only ever comes first, so what stands for it here is not used.
-    pieces = [x or "-" for x in coded.dictionary.to_pylist()]
-    ids = [_encode_pieces(tokenizer, spaced, pieces), _encode_each(tokenizer, heads.dictionary.to_pylist())]
+    pieces = pc.if_else(pc.equal(coded.dictionary, ""), "-", coded.dictionary)
+    ids = [_encode_pieces(tokenizer, spaced, pieces), _encode_each(tokenizer, heads.dictionary)]
     if end_id is not None:
         ids.append(pa.array([[end_id]], pa.list_(pa.uint32())))
         which = np.insert(which, first + np.diff(offsets), len(pieces) + len(heads.dictionary))

@@ -32,7 +32,7 @@ SCHEMA = (
     " sequence_id long, offset long, ids binary"
 )
 _NAMES = [x.split()[0] for x in SCHEMA.split(",")]
-_TEXT_AT_ONCE = 20 << 20
+_TEXT_AT_ONCE = 8 << 20
 _MERGED = 1 << 62
 
 
@@ -95,7 +95,8 @@ def _pack_partition(tokenizer: str, end_id: int, size: int, windows: int, keep_i
 
         for block in blocks(batches, size=_TEXT_AT_ONCE):
             ids, at = bpe.encode(tokenizer, block.column("text"), end_id)
-            data = ids.astype("<u4").tobytes()
+            data = ids.astype("<u4", copy=False).tobytes()
+            del ids
             for doc, begin, end in zip(block.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist(), strict=True):
                 total = end - begin
                 rest = total % size
@@ -105,8 +106,11 @@ def _pack_partition(tokenizer: str, end_id: int, size: int, windows: int, keep_i
                     closed = waiting.place((doc, total - rest, data[4 * (end - rest) : 4 * end], total), rest)
                     if closed:
                         close(closed)
-            yield _batch(rows, ("is_open",))
+            del data
+            batch = _batch(rows, ("is_open",))
             rows.clear()
+            yield batch
+            del batch
         for pieces in waiting.pieces.values():
             close(pieces, is_open=True)
         yield _batch(rows, ("is_open",))
