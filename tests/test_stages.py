@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tideline.operators import capacity
 from tideline.plans import planning as P
 from tideline.plans import queries as Q
 from tideline.operators.capacity import share_out
@@ -78,6 +79,24 @@ def test_full_cities_send_people_on(spark):
     assert {(r.place_id, r.dest_id): r.people for r in got.collect()} == expected
 
 
+def test_full_cities_are_not_paired_with_places_farther_off(spark, monkeypatch):
+    made = []
+
+    def counted(*args):
+        made.append(pairs_within(*args))
+        return made[-1]
+
+    pairs_within = capacity.pairs_within
+    monkeypatch.setattr(capacity, "pairs_within", counted)
+    at = lambda x: (7 << 56) + ((1 << 27) << 28) + 2 * x
+    got = share_out(
+        spark.createDataFrame([(i, 5.0, at(3 * i)) for i in range(30)], "place_id long, people double, cell long"),
+        spark.createDataFrame([(100 + i, 5.0, at(3 * i + 1)) for i in range(30)], "dest_id long, room double, cell long"),
+    )
+    assert {(r.place_id, r.dest_id, r.people) for r in got.collect()} == {(i, 100 + i, 5.0) for i in range(30)}
+    assert sum(pairs.count() for pairs in made) == 30
+
+
 def test_stranded_places_lie_on_land_without_a_safe_city(spark):
     folder = study_dir("sf0.01")
     rows = P.stranded_places(spark, folder).collect()

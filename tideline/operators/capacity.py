@@ -4,7 +4,9 @@ Pairs of a place and a city are served nearest first, then by lower place and ci
 would be a loop over all pairs. Here it runs in rounds that give the same result:
 
 * Pairs are made by bands of distance, and only between people who still wait and cities that still have
-  room. After a band, one or the other has run out in most neighbourhoods, so wider bands stay small.
+  room. After a band, one or the other has run out in most neighbourhoods, so wider bands stay small. The
+  first band is one step wide and each one doubles the distance: where places lie dense, most rooms are
+  taken within a step or two, and farther pairs with those cities are never made.
 * In a round a city serves the places nearest to it, as far as each of them has no nearer open city left.
   No pair that comes earlier in the order can touch those, so they are final.
 """
@@ -20,7 +22,7 @@ from tideline.operators.nearest import pairs_within
 from tideline.sources.storage import stash
 
 #: Farthest steps of each band; the last covers the globe.
-BANDS = (16, 64, 256, 1024, 1 << 16)
+BANDS = tuple(1 << i for i in range(17))
 
 
 def _round(pairs: DataFrame) -> DataFrame:
